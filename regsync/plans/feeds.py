@@ -132,13 +132,15 @@ def build_attacks_feed(t: RegistryTables) -> DataFrame:
     ).distinct()
 
 
-def build_treatments_feed(t: RegistryTables) -> DataFrame:
-    """Every treatment episode (cohort or not) with its type and EPIC suffix, as distinct text."""
-    episodes = t.treatment_episodes.select(
+def treatment_feed_rows(episodes: DataFrame, types: DataFrame, aliases: DataFrame,
+                        keep: tuple[str, ...] = ()) -> DataFrame:
+    """Treatment feed rows for the given episodes, as distinct text; ``keep`` names episode
+    columns carried along unrendered (for example the entry time of a streamed row)."""
+    episodes = episodes.select(
         "treatmentid", "subjectid", "treatmenttypeid", "startdate", "enddate", "dosage",
-        "stoppedefficacy")
-    typed = dimension_lookup(episodes, t.treatment_types, "treatmenttypeid")
-    joined = typed.join(epic_suffixes(t.subject_aliases), "subjectid", "left")
+        "stoppedefficacy", *keep)
+    typed = dimension_lookup(episodes, types, "treatmenttypeid")
+    joined = typed.join(epic_suffixes(aliases), "subjectid", "left")
     return joined.select(
         null_to_blank("treatmentid").alias("external_identifier"),
         null_to_blank("enddate").alias("end_date"),
@@ -150,9 +152,15 @@ def build_treatments_feed(t: RegistryTables) -> DataFrame:
         F.col("patient_external_identifier"),
         F.lit(SOURCE_ID).alias("source_id"),
         null_to_blank("stoppedefficacy").alias("treatment_stopped_due_to_efficacy"),
+        *keep,
     ).distinct()
 
 
+def build_treatments_feed(t: RegistryTables) -> DataFrame:
+    """Every treatment episode (cohort or not) with its type and EPIC suffix, as distinct text."""
+    return treatment_feed_rows(t.treatment_episodes, t.treatment_types, t.subject_aliases)
+
+
 def _visit_tests_text(tests: DataFrame) -> DataFrame:
     """Per visit_tests row, the text it contributes to a visit row (distinct per visit)."""
     return tests.select(
