@@ -297,3 +297,30 @@ def upload_attacks(spark: SparkSession, root: str) -> DataFrame:
 def upload_treatments(spark: SparkSession, root: str) -> DataFrame:
     """Update-first upload of date-repaired treatment rows into the shared treatments target."""
     return _run(spark, root, "upload_treatments")
+
+
+API_BASE_URL_CONF = "spark.regsync.api.baseUrl"
+API_PARALLELISM_CONF = "spark.regsync.api.parallelism"
+
+
+def rest_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Send the partner patient upload to the registry API and record every attempt.
+
+    The endpoint comes from ``spark.regsync.api.baseUrl``; without one the
+    calls are recorded as not sent. Attempts are written once to the run
+    folder and returned from there.
+    """
+    from regsync.operators.numbering import dense_index
+    from regsync.operators.rest import DryRunTransport, HttpTransport, deliver
+    from regsync.operators.upsert import resource_paths
+
+    req = partner_patient_requests(read_table(spark, root, "partner_subject_feed"))
+    numbered = dense_index(req.frame, req.order)
+    insert_path, update_path = resource_paths(LOADERS["upload_patients"].collection)
+    numbered = numbered.withColumn("insert_path", insert_path).withColumn("update_path", update_path)
+    base_url = spark.conf.get(API_BASE_URL_CONF, None)
+    transport = HttpTransport(base_url) if base_url else DryRunTransport()
+    parallelism = int(spark.conf.get(API_PARALLELISM_CONF, "8"))
+    folder = new_run_folder(spark, "rest_delivery")
+    deliver(numbered, transport, UPDATE_FIRST, parallelism).write.parquet(f"{folder}/attempts")
+    return spark.read.parquet(f"{folder}/attempts")
