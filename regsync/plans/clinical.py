@@ -127,7 +127,7 @@ def cohort_course_summary(spark: SparkSession, root: str) -> DataFrame:
     return latest.groupBy(normalised_course("diseasecourse").alias("course")).agg(
         F.count(F.lit(1)).cast("long").alias("subjects"),
         F.avg("ageatexam").cast("double").alias("mean_age"),
-        F.avg("edss").cast("double").alias("mean_edss"))
+        F.avg(F.col("edss").cast("double")).alias("mean_edss"))
 
 
 def build_visit_nearest_relapse(t: RegistryTables) -> DataFrame:
@@ -306,3 +306,32 @@ def build_lab_completeness(t: RegistryTables) -> DataFrame:
 def lab_completeness(spark: SparkSession, root: str) -> DataFrame:
     """For each screening lab, the visits with a lab panel that report a result."""
     return build_lab_completeness(RegistryTables(spark, root))
+
+
+def build_subject_timeline(t: RegistryTables) -> DataFrame:
+    """Visits, relapses and treatment starts and ends as one dated, numbered event list."""
+    from regsync.functions.dates import leading_iso_date, partial_date_end, partial_date_start
+
+    visits = dated_visits(t).select("subjectid", F.col("examdate").alias("event_date"),
+                                    F.lit("visit").alias("event_type"), F.col("visitid").alias("event_id"))
+    relapses = (dated_relapses(t).groupBy("attackid").agg(
+        F.min(F.struct("relapse_date", "subjectid")).alias("r"))
+        .select(F.col("r.subjectid").alias("subjectid"), F.col("r.relapse_date").alias("event_date"),
+                F.lit("relapse").alias("event_type"), F.col("attackid").alias("event_id")))
+    episodes = t.treatment_episodes.select("treatmentid", "subjectid", "startdate", "enddate").distinct()
+    starts = episodes.select("subjectid", leading_iso_date(partial_date_start("startdate")).alias("event_date"),
+                             F.lit("treatment_start").alias("event_type"),
+                             F.col("treatmentid").alias("event_id"))
+    ends = episodes.select("subjectid", leading_iso_date(partial_date_end("enddate")).alias("event_date"),
+                           F.lit("treatment_end").alias("event_type"),
+                           F.col("treatmentid").alias("event_id"))
+    events = (visits.unionByName(relapses).unionByName(starts.where(F.col("event_date").isNotNull()))
+              .unionByName(ends.where(F.col("event_date").isNotNull())))
+    seq = sequence_in_groups(events, "subjectid", ["event_date", "event_type", "event_id"],
+                             month_bucket("event_date"), "seq")
+    return seq.select("subjectid", "event_date", "event_type", "event_id", "seq")
+
+
+def subject_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """One dated event list per subject (visits, relapses, treatment starts and ends), numbered."""
+    return build_subject_timeline(RegistryTables(spark, root))
