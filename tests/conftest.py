@@ -5,7 +5,11 @@ from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+_TESTS = Path(__file__).resolve().parent
+sys.path.insert(0, str(_TESTS.parent))
+# Python workers import test helpers (such as scripted transports) by module name.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [str(_TESTS), str(_TESTS.parent)] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p])
 
 
 def data_dir(scale: str) -> str:
