@@ -32,6 +32,10 @@ CASES = [
     ("late_visits", streaming.late_visit_entries),
     ("monthly_intake", streaming.stream_visit_counts),
     ("current_relapses", streaming.stream_relapse_upsert),
+    ("implausible", quality.implausible_measurements),
+    ("lab_results", clinical.lab_completeness),
+    ("birth_dates", quality.short_date_parse_job),
+    ("partner_state", streaming.stream_partner_patients),
 ]
 
 
