@@ -30,7 +30,6 @@ LEVEL = 6
 LEAST_MARGIN = 0.005
 UNDETERMINED = "und"
 
-
 _PUNCTUATION = re.compile(r"[^\w\s]+")
 
 
@@ -86,28 +85,31 @@ def classify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...]) -> t
     return sizes[0][1], min(1.0, 0.5 + 2 * margin), margin
 
 
-def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``accepted`` to every row; other columns pass.
+def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text",
+                       into: str = "language") -> DataFrame:
+    """Add the struct ``into`` (``name``, ``score``, ``accepted``) to every row; other columns pass.
 
-    A null text or one without any letter is ``und`` and not accepted; existing columns
-    of these names are replaced. Ties go to the language first in the alphabet.
+    A null text or one without any letter is ``und`` and not accepted. Without any
+    dictionary all texts are ``und``, and none is rejected. An existing column ``into``
+    is replaced. Ties go to the language first in the alphabet.
     """
     known = tuple(sorted(dictionaries.items()))
-    added = {"lang_pred": "string", "score": "double", "accepted": "boolean"}
-    fields = [f for f in docs.schema if f.name not in added]
+    fields = [f for f in docs.schema if f.name != into]
     names = [f.name for f in fields]
+    kind = pa.struct([("name", pa.string()), ("score", pa.float64()), ("accepted", pa.bool_())])
+
+    def judged(value: str | None) -> dict:
+        name, score, margin = classify(value, known)
+        return {"name": name, "score": score, "accepted": not known or name != UNDETERMINED and margin >= LEAST_MARGIN}
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [classify(value.as_py(), known) for value in batch.column(text)]
-            yield pa.RecordBatch.from_arrays(
-                [*map(batch.column, names), pa.array([f[0] for f in found], pa.string()),
-                 pa.array([f[1] for f in found], pa.float64()),
-                 pa.array([f[0] != UNDETERMINED and f[2] >= LEAST_MARGIN for f in found], pa.bool_())],
-                [*names, *added])
+            found = pa.array([judged(value.as_py()) for value in batch.column(text)], kind)
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), found], [*names, into])
 
-    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in fields] + [f"{k} {v}" for k, v in added.items()]
-    return docs.select(*(F.col(f"`{n}`") for n in names)).mapInArrow(apply, ", ".join(schema))
+    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in fields]
+    return docs.select(*(F.col(f"`{n}`") for n in names)).mapInArrow(
+        apply, ", ".join([*schema, f"`{into}` struct<name:string,score:double,accepted:boolean>"]))
 
 
 def held_out(key: str = "doc_id"):
@@ -120,4 +122,5 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     known = sample_dictionaries(docs.where(~held_out() & F.col("doc_id").isNotNull()))
     rows = docs.select("doc_id", held_out().alias("held_out"), "text")
-    return identify_languages(rows, known).select("doc_id", "held_out", "lang_pred", "score", "accepted")
+    return identify_languages(rows, known).select(
+        "doc_id", "held_out", F.col("language.name").alias("lang_pred"), "language.score", "language.accepted")

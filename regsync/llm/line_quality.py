@@ -79,18 +79,18 @@ def line_passes(line: Column) -> Column:
     return punctuated & ~noisy & ~navigation & ~boilerplate
 
 
-def assess(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the struct ``quality`` to every row; other columns pass.
+def assess(docs: DataFrame, text: str = "text", into: str = "quality") -> DataFrame:
+    """Add the struct ``into`` to every row; other columns pass.
 
     It holds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``cleaned`` (the text without failed lines),
     ``n_lost_lines`` and ``kept``. A null text counts as an empty one, has no words
-    and is not kept. Repeated rows are judged alike; an existing column ``quality``
+    and is not kept. Repeated rows are judged alike; an existing column ``into``
     is replaced.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     lines = F.split(value, "\n", -1)
-    measured = docs.withColumn("quality", F.struct(
+    measured = docs.withColumn(into, F.struct(
         bind(words_of(value), lambda words: F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
@@ -101,11 +101,11 @@ def assess(docs: DataFrame, text: str = "text") -> DataFrame:
         F.filter(lines, line_passes).alias("good"),
         F.size(lines).alias("n_lines"),
         F.length(value).alias("n_chars")))
-    q = F.col("quality")
+    q = F.col(into)
     words, cleaned = q["words"], F.array_join(q["good"], "\n")
     failed = ((words["n_words"] < LEAST_WORDS)
               | (100 * words["n_repeat_words"] > MOST_REPEATED * words["n_words"]))
-    return measured.withColumn("quality", F.struct(
+    return measured.withColumn(into, F.struct(
         words["n_words"].alias("n_words"), words["word_chars"].alias("word_chars"),
         q["n_symbols"].alias("n_symbols"), q["n_dup_lines"].alias("n_dup_lines"),
         words["n_repeat_words"].alias("n_repeat_words"), failed.alias("base_failed"),

@@ -85,15 +85,16 @@ def copied_values(found: DataFrame) -> DataFrame:
             .where((F.col("owners") >= EXAMPLE_OWNERS) & (F.col("repositories") >= EXAMPLE_REPOSITORIES)))
 
 
-def scan_secrets(docs: DataFrame, owner: str, repository: str, text: str = "text") -> DataFrame:
-    """Add ``secrets`` to every row: its findings, each with whether its value is ``copied``.
+def scan_secrets(docs: DataFrame, owner: str, repository: str, text: str = "text",
+                 into: str = "secrets") -> DataFrame:
+    """Add ``into`` to every row: its findings, each with whether its value is ``copied``.
 
     Findings are structs of ``start``, ``end`` (code points, end exclusive), ``kind``,
     ``value`` and ``copied``, in the order of the text. Other columns pass; an existing
-    column ``secrets`` is replaced. Null texts have no findings; null owners and
+    column ``into`` is replaced. Null texts have no findings; null owners and
     repositories count for none; repeated rows count once and are all reported.
     """
-    rows = docs.drop("secrets").select(F.struct("*").alias("doc"))
+    rows = docs.drop(into).select(F.struct("*").alias("doc"))
     found = rows.withColumn("found", candidates(F.col("doc")[text]))
     hit = found.where(F.size("found") > 0).withColumn("key", F.sha2(F.col("doc")[text], 256))
     copied = copied_values(hit.select(F.col("doc")[owner].alias("owner"), F.col("doc")[repository].alias("repository"), "found"))
@@ -110,7 +111,7 @@ def scan_secrets(docs: DataFrame, owner: str, repository: str, text: str = "text
     none = found.where(F.size("found") == 0).select("doc", F.transform(
         "found", lambda f: finding(f, F.lit(False))).alias("secrets"))
     return told.unionByName(none).select("doc.*", F.filter(
-        "secrets", lambda s: s["kind"].isin(*ALWAYS) | ~s["copied"]).alias("secrets"))
+        "secrets", lambda s: s["kind"].isin(*ALWAYS) | ~s["copied"]).alias(into))
 
 
 def redact(text: Column, secrets: Column) -> Column:
