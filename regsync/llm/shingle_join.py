@@ -4,13 +4,15 @@ Two sets can only reach the threshold if they share one of their rarest shingles
 each set enters the index lists of a short prefix of its shingles, rarest first. Set
 relations then save most of the work:
 
-- Lists with the same members are processed once, and lists whose members' sizes rule
-  a link out are skipped.
+- An index list is kept in blocks by size and position. A set meets only blocks of sizes
+  that can link with its own, and blocks without a shingle early enough in one of their
+  sets are skipped, as too little would remain to be shared.
+- Blocks with the same members are processed once.
 - Inside a list, the overlaps of a set with all others are derived from those already
   computed for a highly similar set: only the lists of the few shingles in which the
   two differ are walked.
 
-A list of any length is cut into blocks of bounded size, and every pair of blocks is a
+A block of any length is cut into parts of bounded size, and every pair of parts is a
 task of its own. Exact copies enter as one set. Links are reduced to the edges that
 connect their members, and connected components give the groups.
 """
@@ -23,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -34,13 +37,17 @@ from regsync.operators.graph import linked_components
 LEAST_PERCENT = 90
 SHINGLE_WORDS = 3
 #: Counters of the frequency sketch that orders shingles, as a power of two, and its pieces.
-SKETCH_BITS = 20
+SKETCH_BITS = 22
 SKETCH_PIECES = 16
 #: Digests of sets that a worker remembers in order to count copies once.
 REMEMBERED_SETS = 200_000
-#: A block of an index list holds about so many sets and shingles at most.
-BLOCK_SETS = 2048
-BLOCK_SHINGLES = 1_000_000
+#: A set's roles in a block: of the block's own band, and entered early.
+OWNED, SOON = 1, 2
+#: A part of a block holds about so many sets and shingles at most.
+PART_SETS = 2048
+PART_SHINGLES = 1_000_000
+#: Numbers of sets that are broadcast at most; more are joined by a shuffle.
+BROADCAST_SETS = 500_000
 #: Sets whose computed overlaps are kept to derive those of later sets.
 KEPT_ANSWERS = 64
 
@@ -97,68 +104,95 @@ def shingle_frequencies(texts: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for piece, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[piece] = sums.get(piece, 0) + np.frombuffer(counts.as_py(), dtype=np.uint32)
+                sums[piece] = sums.get(piece, 0) + _unpacked(counts.as_py())
         yield _pieces(sums.values(), sums)
 
     kind = "piece int, counts binary"
     found = texts.mapInArrow(count, kind).repartition("piece").mapInArrow(add, kind).collect()
     total = np.zeros((SKETCH_PIECES, length), dtype=np.uint32)
     for row in found:
-        total[row.piece] = np.frombuffer(row.counts, dtype=np.uint32)
+        total[row.piece] = _unpacked(row.counts)
     return total.ravel()
 
 
 def _pieces(counts, names) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(names), pa.int32()), pa.array([c.tobytes() for c in counts], pa.binary())],
-                                      ["piece", "counts"])
+    packed = [zstandard.compress(c.tobytes(), 1) for c in counts]
+    return pa.RecordBatch.from_arrays([pa.array(list(names), pa.int32()), pa.array(packed, pa.binary())], ["piece", "counts"])
+
+
+def _unpacked(counts: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(counts), dtype=np.uint32)
+
+
+def index_blocks(size: int, shingles: np.ndarray, positions: np.ndarray) -> tuple[list[np.ndarray], list[int]]:
+    """The blocks of index lists that a set enters, and how many of them in each of three roles.
+
+    Sizes fall into bands, so that partners are in the same band or in neighbouring ones.
+    A set enters the blocks of its own band, first for shingles so early that it can be the
+    smaller partner and then for the others; and as a smaller partner those of the next band.
+    """
+    band = int(np.log(size) / np.log(100 / LEAST_PERCENT)) if size else 0
+    early = shingles[positions <= size - -(-2 * LEAST_PERCENT * size // (100 + LEAST_PERCENT))]
+    late = shingles[len(early):]
+    blocks = [part ^ np.uint64((band + above) * 0xC2B2AE3D27D4EB4F % 2 ** 64)
+              for part, above in ((early, 0), (late, 0), (early, 1))]
+    return blocks, [len(early), len(shingles)]
 
 
 def described_sets(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """Each document's set: its ``size``, a digest ``set`` and the shingles of its prefix.
+    """Each document's set: its ``size``, a digest ``set`` and the ``blocks`` that it enters.
 
-    ``docs`` has ``doc_id`` and ``text``. A shingle that no other set has is left out of the
-    prefix. An empty set gets a digest of its own, since it links with nothing.
+    ``docs`` has ``doc_id`` and ``text``. Shingles that no other set has are left out. The
+    first ``early`` blocks are entered early, and those from ``own`` on are of the next band.
+    An empty set gets a digest of its own, since it links with nothing.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, prefixes = [], [], []
+            sizes, digests, entered, roles = [], [], [], []
             for doc, value in zip(batch.column(0).to_pylist(), batch.column(2)):
                 shingles = shingle_set(value.as_py())
-                length = len(shingles) - least_overlap(len(shingles)) + 1 if len(shingles) else 0
+                size = len(shingles)
                 counts = shared.value[_counter(shingles)]
-                first = np.lexsort((shingles, counts))[:length]
-                sizes.append(len(shingles))
-                digests.append(hashlib.blake2b(shingles if len(shingles) else f"empty {doc}".encode(), digest_size=16).digest())
-                prefixes.append(shingles[first[counts[first] > 1]].view(np.int64))
+                prefix = np.lexsort((shingles, counts))[:size - least_overlap(size) + 1]
+                positions = np.flatnonzero(counts[prefix] > 1)
+                blocks, role = index_blocks(size, shingles[prefix[positions]], positions)
+                sizes.append(size)
+                digests.append(hashlib.blake2b(shingles if size else f"empty {doc}".encode(), digest_size=16).digest())
+                entered.append(np.concatenate(blocks).view(np.int64))
+                roles.append(role)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "row", "size", "set", "prefix"])
+                 pa.array(entered, pa.list_(pa.int64())), *(pa.array(r, pa.int32()) for r in zip(*roles))],
+                ["doc_id", "row", "size", "set", "blocks", "early", "own"])
 
     return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text").mapInArrow(
-        describe, "doc_id long, row long, size long, `set` binary, prefix array<bigint>")
+        describe, "doc_id long, row long, size long, `set` binary, blocks array<bigint>, early int, own int")
 
 
-def list_members(sets: DataFrame) -> DataFrame:
-    """(task, set): the sets that must be compared with each other in one task.
+def block_members(sets: DataFrame) -> DataFrame:
+    """(task, row): the sets that must be compared with each other in one task.
 
-    ``sets`` has one row per distinct set. Of index lists with the same members one
-    remains, and lists of two whose sizes differ too much go. A long list is cut into
-    blocks by the digest, and each pair of its blocks becomes a task.
+    ``sets`` has one row per distinct set, whose number is ``row``. Blocks are skipped unless they hold a set of their
+    own band and one that entered early, or if they hold two sets of sizes too different. Of
+    blocks with the same members one remains. A long block is cut into parts by a hash,
+    and each pair of its parts becomes a task.
     """
-    entries = sets.select("set", "size", F.explode("prefix").alias("shingle"))
-    hashed = F.xxhash64("set"), F.xxhash64("set", F.lit(1))
-    lists = (entries.groupBy("shingle").agg(
-        F.count("*").alias("n"), F.sum("size").alias("total"), F.min("size").alias("least"), F.max("size").alias("most"),
-        *(F.bit_xor(h).alias(f"members{k}") for k, h in enumerate(hashed)))
-        .where((F.col("n") > 2) | (F.col("n") == 2) & (100 * F.col("least") >= LEAST_PERCENT * F.col("most")))
-        .groupBy("n", "total", "members0", "members1").agg(F.min("shingle").alias("shingle")))
-    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_SETS, F.col("total") / BLOCK_SHINGLES)).cast("int")
-    own = F.pmod(F.xxhash64("set", F.lit(2)), F.col("blocks")).cast("int")
-    return (entries.join(lists.select("shingle", blocks.alias("blocks")), "shingle")
-            .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select(F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("task"), "set"))
+    entries = (sets.select("row", "size", "early", "own", F.posexplode("blocks").alias("at", "block"))
+               .select("row", "size", "block", F.when(F.col("at") < F.col("early"), OWNED | SOON)
+                      .when(F.col("at") < F.col("own"), OWNED).otherwise(SOON).alias("role")))
+    blocks = (entries.groupBy("block").agg(
+        F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most"),
+        F.bit_or("role").alias("roles"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("members"))
+        .where((F.col("n") > 1) & (F.col("roles") == OWNED | SOON))
+        .where((F.col("n") > 2) | (100 * F.col("least") >= LEAST_PERCENT * F.col("most")))
+        .groupBy("n", "least", "most", "members").agg(F.min("block").alias("block")))
+    parts = F.ceil(F.greatest(F.col("n") / PART_SETS, F.col("n") * F.col("most") / PART_SHINGLES)).cast("int")
+    part = F.pmod(F.xxhash64("row", F.lit(2)), F.col("parts")).cast("int")
+    return (entries.select("row", "block").join(blocks.select("block", parts.alias("parts")), "block")
+            .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .select(F.xxhash64("block", F.least("part", "other"), F.greatest("part", "other")).alias("task"), "row"))
 
 
 class AnswerSkippingJoin:
@@ -218,34 +252,28 @@ def _pair_links(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
 
 
 def _links_of_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of each task, whose rows (task, set, shingles) follow each other."""
-    def tasks() -> Iterator[dict[bytes, np.ndarray]]:
+    """Links of each task, whose rows (task, row, text) follow each other."""
+    def tasks() -> Iterator[dict[int, np.ndarray]]:
         current, members = None, {}
         for batch in batches:
-            for task, name, shingles in zip(*(c.to_pylist() for c in batch.columns)):
+            for task, row, text in zip(*batch.columns):
                 if task != current:
                     yield members
                     current, members = task, {}
-                members[name] = np.frombuffer(shingles, dtype=np.uint64)
+                members[row.as_py()] = shingle_set(text.as_py())
         yield members
 
-    found: list[tuple[bytes, bytes]] = []
+    found: list[tuple[int, int]] = []
     for members in tasks():
         if len(members) > 1:
-            names, sets = list(members), list(members.values())
+            rows, sets = list(members), list(members.values())
             links = _pair_links(sets) if len(sets) == 2 else AnswerSkippingJoin(sets).links()
-            found += ((names[x], names[y]) for x, y in links)
+            found += ((rows[x], rows[y]) for x, y in links)
         if len(found) >= 10_000:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*found)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
             found = []
     if found:
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*found)], ["a", "b"])
-
-
-def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingle_set(value.as_py()).tobytes() for value in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["set", "shingles"])
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
 
 
 def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -259,18 +287,21 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = settled(described_sets(texts, shingle_frequencies(texts.select("text"))))
     distinct = described.groupBy("set").agg(
-        F.min("doc_id").alias("first_id"), F.any_value("size").alias("size"), F.any_value("prefix").alias("prefix"),
+        F.min("doc_id").alias("first_id"), F.any_value("size").alias("size"), F.any_value("blocks").alias("blocks"),
+        F.any_value("early").alias("early"), F.any_value("own").alias("own"),
         F.min(F.struct("doc_id", "row"))["row"].alias("row"))
-    members = settled(list_members(distinct))
+    members = settled(block_members(distinct))
     # One document of each set that is to be compared gives its text.
-    wanted = members.select("set").distinct().join(distinct.select("set", "row"), "set")
-    packed = (texts.withColumn("row", F.xxhash64("doc_id", "text")).join(wanted, "row").dropDuplicates(["set"])
-              .select("set", "text").mapInArrow(_packed_sets, "`set` binary, shingles binary"))
-    links = (members.join(packed, "set").repartition("task").sortWithinPartitions("task")
-             .select("task", "set", "shingles")
-             .mapInArrow(_links_of_tasks, "a binary, b binary"))
-    groups = linked_components(links, "a", "b").withColumnsRenamed({"node": "set", "component": "root"})
-    rooted = distinct.select("set", "first_id").join(groups, "set", "left").withColumn("root", F.coalesce("root", "set"))
+    wanted = members.select("row").distinct()
+    if wanted.count() <= BROADCAST_SETS:
+        wanted = F.broadcast(wanted)
+    compared = (texts.withColumn("row", F.xxhash64("doc_id", "text")).join(wanted, "row").dropDuplicates(["row"])
+                .select("row", "text"))
+    links = (members.join(compared, "row").select("task", "row", "text").repartition("task").sortWithinPartitions("task")
+             .mapInArrow(_links_of_tasks, "a long, b long"))
+    groups = linked_components(links, "a", "b").withColumnsRenamed({"node": "row", "component": "root"})
+    rooted = (distinct.select("set", "row", "first_id").join(groups, "row", "left")
+              .withColumn("root", F.coalesce("root", "row")))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return (described.select("doc_id", "size", "set").join(rooted.join(smallest, "root").select("set", "component_id"), "set")
             .select(F.col("doc_id").alias(key), F.col("size").alias("n_shingles"), "component_id"))
