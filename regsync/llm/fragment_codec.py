@@ -3,16 +3,17 @@
 A merge can only join two bytes that stand side by side inside some vocabulary
 token. Where two neighbouring bytes never do, the text can be cut for certain:
 encoding the fragments on their own and joining the ids gives the ids of the
-whole text. Cuts are made in front of white space only, because there the
-tokenizer's own word splitting is the same with and without the cut. Fragments
+whole text. Cuts are made in front of white space and punctuation only, because there
+the tokenizer's own word splitting is the same with and without the cut. Fragments
 repeat a lot, so each worker keeps the ids of those it has met.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,9 +24,10 @@ from tokenizers import Tokenizer
 
 from regsync.llm.common import read_table
 
-WHITE_SPACE = b"\t\n\x0b\x0c\r "
+#: ASCII white space and punctuation but for the apostrophe, which can begin an ending such as 's.
+CUT_BEFORE = b"\t\n\x0b\x0c\r !\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Fragments whose ids a worker keeps; beyond it the store starts anew.
-KEPT_FRAGMENTS = 500_000
+KEPT_FRAGMENTS = 1_000_000
 #: Documents in one output batch.
 BATCH_ROWS = 500
 
@@ -46,6 +48,9 @@ class FragmentCodec:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         added = {i: t.content.encode() for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        normalizer = json.loads(self.tokenizer.to_str())["normalizer"] or {}
+        self._any_case = "Lowercase" in {n["type"] for n in normalizer.get("normalizers", [normalizer]) if n}
+        self._added = [content.lower() for content in added.values()]
         alphabet = _byte_alphabet()
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.pieces = [b""] * (max(vocabulary.values()) + 1)
@@ -60,23 +65,31 @@ class FragmentCodec:
         for piece in self.pieces:
             inner = np.frombuffer(piece, dtype=np.uint8)
             joined[inner[:-1], inner[1:]] = True
-        follows = [b"[^" + re.escape(WHITE_SPACE) + b"]+"]
-        for white in WHITE_SPACE:
-            if before := bytes(np.flatnonzero(joined[:, white]).tolist()):
-                follows.append(b"(?<=[" + b"".join(b"\\x%02x" % b for b in before) + b"])\\x%02x" % white)
+        # In front of punctuation a cut is certain only after an ASCII letter or digit.
+        other = [b for b in range(256) if not bytes([b]).isalnum()]
+        joined[np.ix_(other, [b for b in CUT_BEFORE if not bytes([b]).isspace()])] = True
+        follows = [b"[^" + re.escape(CUT_BEFORE) + b"]+"]
+        for sign in CUT_BEFORE:
+            if before := bytes(np.flatnonzero(joined[:, sign]).tolist()):
+                follows.append(b"(?<=[" + b"".join(b"\\x%02x" % b for b in before) + b"])\\x%02x" % sign)
         return b".(?:" + b"|".join(follows) + b")*"
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+    def _cut(self, text: str | None) -> list[bytes]:
+        content = (text or "").encode()
+        if self._any_case and not any(token in (small := content.lower()) for token in self._added):
+            content = small  # only added tokens depend on the case
+        return self._fragments(content)
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
-        for text in texts:
-            fragments = self._fragments((text or "").encode())
-            if new := [f for f in set(fragments) if f not in self._ids]:
-                if len(self._ids) + len(new) > KEPT_FRAGMENTS:
-                    self._ids.clear()
-                    new = list(set(fragments))
-                found = self.tokenizer.encode_batch_fast([f.decode() for f in new], add_special_tokens=False)
-                self._ids.update((f, np.array(e.ids, dtype="<u4").tobytes()) for f, e in zip(new, found))
-            yield b"".join(map(self._ids.__getitem__, fragments))
+        cut = list(map(self._cut, texts))
+        met = set().union(*cut)
+        if len(self._ids) + len(met) > KEPT_FRAGMENTS:
+            self._ids.clear()
+        new = [f for f in met if f not in self._ids]
+        found = self.tokenizer.encode_batch_fast([f.decode() for f in new], add_special_tokens=False)
+        self._ids.update((f, np.array(e.ids, dtype="<u4").tobytes()) for f, e in zip(new, found))
+        return [b"".join(map(self._ids.__getitem__, fragments)) for fragments in cut]
 
     def decode(self, ids: bytes) -> str:
         """The text behind ``ids``, special tokens included."""
@@ -118,7 +131,7 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", ids: st
     binary). An existing column named ``ids`` is replaced; other columns pass.
     """
     return _added_column(df, text, ids, "binary", pa.binary(),
-                         lambda values: codec(tokenizer_file).encode(v.as_py() for v in values))
+                         lambda values: codec(tokenizer_file).encode(values.to_pylist()))
 
 
 def decode_ids(df: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "decoded") -> DataFrame:

@@ -115,11 +115,15 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", te
     schema = pa.schema([("key", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                         ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
+    def encoded(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
+        for at in range(0, batch.num_rows, BATCH_ROWS):
+            keys, texts = (column.to_pylist() for column in batch.slice(at, BATCH_ROWS).columns)
+            yield from zip(keys, codec(tokenizer_file).encode(texts))
+
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
         packer = SumOfSquaresPacker(window)
         for batch in batches:
-            texts = (value.as_py() for value in batch.column(1))
-            for doc, ids in zip(batch.column(0).to_pylist(), codec(tokenizer_file).encode(texts)):
+            for doc, ids in encoded(batch):
                 ids += end
                 total, whole = len(ids) // 4, len(ids) // 4 // window * window
                 for start in range(0, whole, window):
