@@ -300,7 +300,7 @@ def build_lab_completeness(t: RegistryTables) -> DataFrame:
     return stacked.select(
         F.col("s.lab").alias("lab"), F.col("visits").cast("long"),
         F.coalesce(F.col("s.reported"), F.lit(0)).cast("long").alias("reported"),
-        (F.coalesce(F.col("s.reported"), F.lit(0)) / F.col("visits")).cast("double").alias("share"))
+        F.try_divide(F.coalesce(F.col("s.reported"), F.lit(0)), F.col("visits")).cast("double").alias("share"))
 
 
 def lab_completeness(spark: SparkSession, root: str) -> DataFrame:

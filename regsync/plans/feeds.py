@@ -85,15 +85,15 @@ PATIENT_COLUMNS = [
     "other_ethnicity", "birth_country", "maternal_birth_country", "paternal_birth_country",
     "smoking_start_age", "smoking_quit_age", "family_history", "gender", "patient_identifier"]
 
-# Patient feed columns from subject_phi, split where other tables' columns come between them.
-PHI_LEADING = [("first_name", "firstname"), ("last_name", "lastname"),
+# Patient feed columns from subject_phi.
+PHI_PAIRS = [("first_name", "firstname"), ("last_name", "lastname"),
                ("middle_name", "middlename"), ("suffix", "suffix"),
-               ("alt_last_name", "altlastname"), ("dob", "dob")]
-PHI_TRAILING = [("birth_country", "birthcountry"),
+               ("alt_last_name", "altlastname"), ("dob", "dob"),
+             ("birth_country", "birthcountry"),
                 ("maternal_birth_country", "motherbirthcountry"),
                 ("paternal_birth_country", "fatherbirthcountry")]
-# Patient feed columns from subject_profile, in output order, in three runs.
-PROFILE_LEADING = [
+# Patient feed columns from subject_profile.
+PROFILE_PAIRS = [
     ("alcohol_weekly_frequency", "drinkfreq"), ("smoker_status", "smokerstatus"),
     ("cigarettes_per_day", "numcigs"), ("handedness", "handedness"),
     ("caffeine_daily_frequency", "caffeinefreq"), ("overweight", "overweight"),
@@ -101,12 +101,11 @@ PROFILE_LEADING = [
     ("overweight_as_young_adult", "owtyoungadult"), ("overweight_as_adult", "owtadult"),
     ("overweight_as_older_adult", "owtolder"), ("years_of_education", "yrseducation"),
     ("year_converted_rr_to_sp", "yrrrsp"), ("age_of_onset", "ageofonset"),
-    ("year_of_onset", "onsetyear")]
-PROFILE_MIDDLE = [
+    ("year_of_onset", "onsetyear"),
     ("african_american", "aa_flag"), ("caucasian", "caucasian_flag"),
     ("hispanic", "hispanic_flag"), ("asian_pacific", "asianpacific_flag"),
-    ("special_population", "specialpops_flag"), ("other_ethnicity", "other_flag")]
-PROFILE_TRAILING = [("family_history", "familyhxofms"), ("gender", "gender")]
+    ("special_population", "specialpops_flag"), ("other_ethnicity", "other_flag"),
+    ("family_history", "familyhxofms"), ("gender", "gender")]
 
 
 def epic_suffixes(aliases: DataFrame, collation: str | None = None) -> DataFrame:
@@ -226,7 +225,10 @@ def build_visits_feed(t: RegistryTables, role_collation: str | None = None) -> D
                  .join(dominant, "visitid", "left")
                  .join(nondominant, "visitid", "left")
                  .join(labs, "visitid", "left"))
-    members = (t.cohort_members.join(per_visit, "subjectid", "left")
+    # An inner join lets Spark split a subject with very many visits; a left join from the members would not.
+    seen = t.clinic_visits.select("subjectid").distinct()
+    members = (per_visit.join(t.cohort_members, "subjectid")
+               .unionByName(t.cohort_members.join(seen, "subjectid", "left_anti"), allowMissingColumns=True)
                .join(epic_suffixes(t.subject_aliases, role_collation), "subjectid", "left"))
     out = []
     for name in VISIT_COLUMNS:
@@ -265,9 +267,9 @@ def build_patients_feed(t: RegistryTables, distinct_relapses: bool = False) -> D
                         [("mri_ms_id", "alias_term1")], "mri")
     mrn = _min_rendered(role_rows(aliases, "alias_type", "MRN"), "subjectid",
                         [("patient_identifier", "alias_term1")], "mrn")
-    phi = _min_rendered(t.subject_phi, "subjectid", PHI_LEADING + PHI_TRAILING, "phi")
+    phi = _min_rendered(t.subject_phi, "subjectid", PHI_PAIRS, "phi")
     profile = _min_rendered(t.subject_profile, "subjectid",
-                            PROFILE_LEADING + PROFILE_MIDDLE + PROFILE_TRAILING, "profile")
+                            PROFILE_PAIRS, "profile")
     relapse_counts = t.relapses.groupBy("subjectid").agg(
         (F.count_distinct("attackid") if distinct_relapses else F.count("attackid")).alias("rel_n"))
 
@@ -303,9 +305,9 @@ def build_patients_feed(t: RegistryTables, distinct_relapses: bool = False) -> D
         "smoking_quit_age": F.lit(""),
         "patient_identifier": F.coalesce(F.col("rep.mrn.patient_identifier"), F.lit("")),
     }
-    for name, _ in PHI_LEADING + PHI_TRAILING:
+    for name, _ in PHI_PAIRS:
         values[name] = phi_col(name)
-    for name, _ in PROFILE_LEADING + PROFILE_MIDDLE + PROFILE_TRAILING:
+    for name, _ in PROFILE_PAIRS:
         values[name] = profile_col(name)
     return agg.select([values[c].alias(c) for c in PATIENT_COLUMNS]).distinct()
 

@@ -125,8 +125,8 @@ def edss_trajectory_model(spark: SparkSession, root: str, horizon_years: float =
         F.max("examdate").alias("last_date"), F.max("x").alias("last_x"))
     cxx = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n")
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")
-    pop = sums.agg((F.sum(cxy) / F.sum(cxx)).alias("pop_slope"),
-                   (F.sum(cxx) / F.sum("n")).alias("unit_sxx"))
+    pop = sums.agg(F.try_divide(F.sum(cxy), F.sum(cxx)).alias("pop_slope"),
+                   F.try_divide(F.sum(cxx), F.sum("n")).alias("unit_sxx"))
     pop_row = pop.collect()[0]
     pop_slope = float(pop_row["pop_slope"] or 0.0)
     unit = float(pop_row["unit_sxx"] or 1.0)
