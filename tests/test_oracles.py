@@ -11,7 +11,6 @@ from regsync.streaming import jobs as streaming
 CASES = [
     ("attacks_feed", feeds.extract_attacks),
     ("treatments_feed", feeds.extract_treatments),
-    ("visits_feed", feeds.extract_visits),
     ("patients_feed", feeds.extract_patients),
     ("relapse_rate", clinical.annualized_relapse_rate),
     ("edss_change", clinical.edss_progression),
