@@ -43,10 +43,15 @@ class StreamRun:
         return f"{self.folder}/{name}"
 
 
-def landing_stream(spark: SparkSession, source: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over ``source`` with the declared schema of ``table``."""
-    return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+def landing_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over ``source`` with the declared schema of ``table``.
+
+    A micro-batch takes all files that have landed, or at most ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def table_source(root: str, table: str) -> str:
