@@ -9,73 +9,52 @@ overwritten, and a failed write leaves only an uncommitted folder behind.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from regsync.session import local_path
+from regsync.session import file_system
 
 STATE_SCHEMA = StructType([StructField("source_id", StringType()),
                            StructField("external_identifier", StringType()),
                            StructField("body", StringType())])
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a manifest or a progress marker)."""
-    lp = local_path(path)
-    if lp is not None:
-        os.makedirs(os.path.dirname(lp), exist_ok=True)
-        tmp = f"{lp}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w") as fh:
-            fh.write(text)
-        os.replace(tmp, lp)
-        return
-    fs, hpath = _hadoop_fs(spark, path)
-    out = fs.create(hpath, True)
+    """Write a small text file (a manifest or a progress marker) once.
+
+    The file gets its name only when it is complete. If the name is taken, the
+    writer that comes second fails with ``FileExistsError``.
+    """
+    fs, target = file_system(spark, path)
+    _, unfinished = file_system(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(unfinished, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if fs.exists(target) or not fs.rename(unfinished, target):
+        fs.delete(unfinished, False)
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Contents of a small text file, or None when it does not exist."""
-    lp = local_path(path)
-    if lp is not None:
-        if not os.path.exists(lp):
-            return None
-        with open(lp) as fh:
-            return fh.read()
-    fs, hpath = _hadoop_fs(spark, path)
-    if not fs.exists(hpath):
+    fs, source = file_system(spark, path)
+    if not fs.exists(source):
         return None
-    stream = fs.open(hpath)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
+    stream = fs.open(source)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    lp = local_path(path)
-    if lp is not None:
-        return sorted(os.listdir(lp)) if os.path.isdir(lp) else []
-    fs, hpath = _hadoop_fs(spark, path)
-    if not fs.exists(hpath):
+    fs, folder = file_system(spark, path)
+    if not fs.exists(folder):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder))
 
 
 class TargetStore:
@@ -111,7 +90,11 @@ class TargetStore:
         return self.spark.read.schema(STATE_SCHEMA).parquet(meta["data"])
 
     def commit(self, collection: str, state: DataFrame, base_seq: int, info: dict | None = None) -> int:
-        """Write ``state`` as the version after ``base_seq`` and commit it; returns its number."""
+        """Write ``state`` as the version after ``base_seq`` and commit it; returns its number.
+
+        Fails with ``FileExistsError`` if another writer has committed that version,
+        so that no update is lost.
+        """
         data = f"{self.root}/{collection}/data/{uuid.uuid4().hex}"
         state.select("source_id", "external_identifier", "body").write.parquet(data)
         seq = base_seq + 1

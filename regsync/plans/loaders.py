@@ -27,7 +27,7 @@ from regsync.operators import audit
 from regsync.operators.storage import TargetStore
 from regsync.operators.upsert import INSERT_FIRST, UPDATE_FIRST, next_state, plan_upsert
 from regsync.plans import feeds
-from regsync.session import new_run_folder, output_root
+from regsync.session import new_run_folder, state_root
 from regsync.sources.tables import RegistryTables, read_table
 
 ROUTING_THRESHOLD = 2100
@@ -255,7 +255,7 @@ def outcome_counts(outcomes: DataFrame) -> dict:
 
 def _run(spark: SparkSession, root: str, name: str) -> DataFrame:
     folder = new_run_folder(spark, name)
-    store = TargetStore(spark, f"{output_root(spark)}/targets")
+    store = TargetStore(spark, f"{state_root(spark)}/targets")
     return run_loader(spark, name, loader_input(spark, root, name), store, folder)
 
 

@@ -7,7 +7,6 @@ folder of its own, so that tests and laptop runs work out of the box.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -82,21 +81,24 @@ def new_run_folder(spark: SparkSession, job: str, run_id: str | None = None) ->
     return f"{output_root(spark)}/{job}/run={rid}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
+def state_root(spark: SparkSession) -> str:
+    """Root folder of state that later runs build on.
+
+    The checkpoint folder gets a new name in every session, so a cluster must name
+    ``spark.regsync.outputDir``; only a local-mode session does without.
+    """
+    if not _is_local(spark) and not spark.conf.get(OUTPUT_DIR_CONF, None):
+        raise RuntimeError(f"{OUTPUT_DIR_CONF} must name a shared folder for jobs that keep state")
+    return output_root(spark)
+
+
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as its own type."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through Hadoop's file system for remote stores."""
-    lp = local_path(path)
-    if lp is not None:
-        return os.path.exists(lp)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether ``path`` exists, in whichever store Spark reads it from."""
+    fs, found = file_system(spark, path)
+    return fs.exists(found)

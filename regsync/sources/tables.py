@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from regsync.session import path_exists
 from regsync.sources.schemas import SCHEMAS
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Path of table ``name`` under ``root``: ``name.parquet`` (file or folder) or ``name``."""
     root = root.rstrip("/")
     candidate = f"{root}/{name}.parquet"
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return f"{root}/{name}"
+    return candidate if path_exists(spark, candidate) else f"{root}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -24,7 +21,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     The schema is given to the reader, so no footer is sampled for inference
     and only the columns a plan uses are decoded.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, root, name))
 
 
 class RegistryTables:

@@ -10,6 +10,7 @@ state merges keep the latest version by an explicit order, never by arrival.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass
 
@@ -21,10 +22,10 @@ from regsync.functions.dates import partial_date_end, partial_date_start
 from regsync.functions.numbers import lenient_float
 from regsync.functions.text import sentinel_recode
 from regsync.plans import feeds
-from regsync.session import new_run_folder
+from regsync.session import OUTPUT_DIR_CONF, state_root
 from regsync.sources.schemas import SCHEMAS
 from regsync.sources.tables import read_table, table_path
-from regsync.streaming.tables import BatchLog, SnapshotTable
+from regsync.streaming.tables import BatchLog, CurrentTable
 
 GENETICS = ["gb_of_c_stat3", "gb_of_c_cd40", "gb_of_a_eps15l1"]
 LATE_AFTER_DAYS = 365
@@ -54,9 +55,9 @@ def landing_stream(spark: SparkSession, source: str, table: str, files_per_batch
     return reader.parquet(source)
 
 
-def table_source(root: str, table: str) -> str:
+def table_source(spark: SparkSession, root: str, table: str) -> str:
     """A stream source naming the files of ``table`` under ``root``."""
-    path = table_path(root, table)
+    path = table_path(spark, root, table)
     return path if path.endswith("/") or not path.endswith(".parquet") else f"{path}*"
 
 
@@ -68,31 +69,32 @@ def run_stream(stream: DataFrame, handler, run: StreamRun) -> None:
     query.awaitTermination()
 
 
-def _run_for(spark: SparkSession, job: str, work_dir: str | None) -> StreamRun:
-    return StreamRun(work_dir or new_run_folder(spark, job, uuid.uuid4().hex[:12]))
+def _run_for(spark: SparkSession, job: str, root: str, work_dir: str | None) -> StreamRun:
+    """The job's folder for the source ``root``, where the next run goes on.
+
+    It lies in the session's output folder. A local session that names none starts anew.
+    """
+    if work_dir is None and spark.conf.get(OUTPUT_DIR_CONF, None):
+        work_dir = f"{state_root(spark)}/{job}/source={hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+    return StreamRun(work_dir or f"{state_root(spark)}/{job}/run={uuid.uuid4().hex[:12]}")
 
 
 # Current relapse table.
 
-def merge_latest(prior: DataFrame, batch: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Per key, the row greatest by ``order`` (then by all columns) over prior and batch rows."""
-    cols = [c for c in prior.columns]
-    rest = [c for c in cols if c not in key and c not in order]
-    rows = prior.unionByName(batch.select(*cols))
+def latest_rows(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """Per key, the row greatest by ``order`` and then by all other columns."""
+    rest = [c for c in rows.columns if c not in key and c not in order]
     best = rows.groupBy(*key).agg(F.max(F.struct(*order, *rest)).alias("__r"))
-    return best.select(*key, *[F.col(f"__r.`{c}`").alias(c) for c in order + rest]).select(*cols)
+    return best.select(*key, *[F.col(f"__r.`{c}`").alias(c) for c in order + rest]).select(*rows.columns)
 
 
 def stream_relapse_upsert(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Keep a current relapse table from entered relapse rows; later corrections win."""
-    run = _run_for(spark, "stream_relapse_upsert", work_dir)
-    schema = SCHEMAS["relapses"]
-    current = SnapshotTable(spark, run.table("current"), schema)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        current.apply_batch(batch_id, lambda prior: merge_latest(prior, batch, ["attackid"], ["entered_at"]))
-
-    run_stream(landing_stream(spark, table_source(root, "relapses"), "relapses"), handle, run)
+    run = _run_for(spark, "stream_relapse_upsert", root, work_dir)
+    current = CurrentTable(spark, run.table("current"), SCHEMAS["relapses"],
+                           lambda rows: latest_rows(rows, ["attackid"], ["entered_at"]))
+    run_stream(landing_stream(spark, table_source(spark, root, "relapses"), "relapses"),
+               lambda batch, batch_id: current.apply_batch(batch_id, batch), run)
     return current.read()
 
 
@@ -108,20 +110,19 @@ def clean_partner_lines(lines: DataFrame) -> DataFrame:
 
 def stream_partner_patients(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Apply partner deliveries as they arrive, keeping each patient's latest line."""
-    run = _run_for(spark, "stream_partner_patients", work_dir)
+    run = _run_for(spark, "stream_partner_patients", root, work_dir)
     raw_schema = SCHEMAS["partner_subject_feed"]
     clean_schema = clean_partner_lines(spark.createDataFrame([], raw_schema)).schema
-    current = SnapshotTable(spark, run.table("patients"), clean_schema)
+    current = CurrentTable(spark, run.table("patients"), clean_schema, lambda rows: latest_rows(
+        rows, ["source_id", "external_identifier"], ["file_name", "line_no"]))
     quarantine = BatchLog(spark, run.table("quarantine"), raw_schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyless = F.col("external_identifier").isNull() | (F.trim("external_identifier") == "")
         quarantine.append(batch_id, batch.where(keyless))
-        valid = clean_partner_lines(batch.where(~keyless))
-        current.apply_batch(batch_id, lambda prior: merge_latest(
-            prior, valid, ["source_id", "external_identifier"], ["file_name", "line_no"]))
+        current.apply_batch(batch_id, clean_partner_lines(batch.where(~keyless)))
 
-    stream = landing_stream(spark, table_source(root, "partner_subject_feed"), "partner_subject_feed")
+    stream = landing_stream(spark, table_source(spark, root, "partner_subject_feed"), "partner_subject_feed")
     run_stream(stream, handle, run)
     return current.read()
 
@@ -141,19 +142,17 @@ def incremental_upsert(spark: SparkSession, root: str, work_dir: str | None = No
     Per key the target keeps the row from the latest entry time; among rows
     entered together, the greatest patient identifier (NULL least).
     """
-    run = _run_for(spark, "incremental_upsert", work_dir)
+    run = _run_for(spark, "incremental_upsert", root, work_dir)
     types = read_table(spark, root, "treatment_types")
     aliases = read_table(spark, root, "subject_aliases")
     empty = repaired_treatment_rows(spark.createDataFrame([], SCHEMAS["treatment_episodes"]), types, aliases)
-    target = SnapshotTable(spark, run.table("treatments"), empty.schema)
-    order = ["entered_at", "patient_external_identifier"]
+    target = CurrentTable(spark, run.table("treatments"), empty.schema, lambda rows: latest_rows(
+        rows, ["source_id", "external_identifier"], ["entered_at", "patient_external_identifier"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = repaired_treatment_rows(batch, types, aliases)
-        target.apply_batch(batch_id, lambda prior: merge_latest(
-            prior, rows, ["source_id", "external_identifier"], order))
+        target.apply_batch(batch_id, repaired_treatment_rows(batch, types, aliases))
 
-    stream = landing_stream(spark, table_source(root, "treatment_episodes"), "treatment_episodes")
+    stream = landing_stream(spark, table_source(spark, root, "treatment_episodes"), "treatment_episodes")
     run_stream(stream, handle, run)
     return target.read().select(*feeds.TREATMENT_COLUMNS)
 
@@ -169,14 +168,14 @@ def late_rows(visits: DataFrame, after_days: int = LATE_AFTER_DAYS) -> DataFrame
 
 def late_visit_entries(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Visits keyed in more than a year after the exam, routed to a late-data table."""
-    run = _run_for(spark, "late_visit_entries", work_dir)
+    run = _run_for(spark, "late_visit_entries", root, work_dir)
     empty = late_rows(spark.createDataFrame([], SCHEMAS["clinic_visits"]))
     late = BatchLog(spark, run.table("late_visits"), empty.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         late.append(batch_id, late_rows(batch).distinct())
 
-    run_stream(landing_stream(spark, table_source(root, "clinic_visits"), "clinic_visits"), handle, run)
+    run_stream(landing_stream(spark, table_source(spark, root, "clinic_visits"), "clinic_visits"), handle, run)
     return late.read().distinct()
 
 
@@ -192,14 +191,14 @@ def stream_visit_counts(spark: SparkSession, root: str, work_dir: str | None = N
     Each batch adds its distinct (month, visit, subject) triples; counts are
     exact distinct counts over all batches, so repeats across batches count once.
     """
-    run = _run_for(spark, "stream_visit_counts", work_dir)
+    run = _run_for(spark, "stream_visit_counts", root, work_dir)
     seen = BatchLog(spark, run.table("month_visits"), MONTH_PAIRS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         month = F.trunc(F.to_date("entered_at"), "month")
         seen.append(batch_id, batch.select(month.alias("month"), "visitid", "subjectid").distinct())
 
-    run_stream(landing_stream(spark, table_source(root, "clinic_visits"), "clinic_visits"), handle, run)
+    run_stream(landing_stream(spark, table_source(spark, root, "clinic_visits"), "clinic_visits"), handle, run)
     return seen.read().groupBy("month").agg(
         F.count_distinct("visitid").cast("long").alias("visits"),
         F.count_distinct("subjectid").cast("long").alias("subjects"))

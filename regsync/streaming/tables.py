@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 from regsync.operators.storage import list_names, read_text, write_text
 
+#: Parts of a current table that are read together before they are merged into one.
+MERGE_AFTER = 32
+
 
 class _Manifests:
     def __init__(self, spark: SparkSession, root: str):
@@ -45,27 +48,45 @@ class _Manifests:
         write_text(self.spark, self._path(seq), json.dumps(meta))
 
 
-class SnapshotTable(_Manifests):
-    """A table whose every version is a full snapshot; version n follows batch n - 1."""
+class CurrentTable(_Manifests):
+    """The current row of every key. A batch adds a part with its own rows only.
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    ``latest`` reduces rows to one per key, in any grouping with the same result.
+    Reading applies it to all parts. Every ``MERGE_AFTER`` batches the parts are merged
+    into one, so that a batch's share of the rewriting stays small.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, latest):
         super().__init__(spark, root)
-        self.schema = schema
+        self.schema, self.latest = schema, latest
+
+    def _parts(self, before: int | None = None) -> list[str]:
+        """Data folders committed below ``before``, back to the last merged one."""
+        parts = []
+        for seq in reversed([s for s in self.committed() if before is None or s < before]):
+            meta = self.get(seq)
+            parts.append(meta["data"])
+            if meta["merged"]:
+                break
+        return parts
+
+    def _rows(self, parts: list[str]) -> DataFrame:
+        return (self.spark.read.schema(self.schema).parquet(*parts) if parts
+                else self.spark.createDataFrame([], self.schema))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest committed version (below ``before`` when given); empty if none."""
-        seqs = [s for s in self.committed() if before is None or s < before]
-        if not seqs:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.get(seqs[-1])["data"])
+    def read(self) -> DataFrame:
+        """The current row of every key; empty before the first batch."""
+        return self.latest(self._rows(self._parts()))
 
-    def apply_batch(self, batch_id: int, merge) -> None:
-        """Commit ``merge(previous_version)`` as the version of ``batch_id`` unless already done."""
-        seq = batch_id + 1
-        if self.has(seq):
+    def apply_batch(self, batch_id: int, rows: DataFrame) -> None:
+        """Add the rows of ``batch_id`` unless that is already done."""
+        if self.has(batch_id):
             return
-        merged = merge(self.read(before=seq))
-        self.commit(seq, {"data": self.write_data(merged), "batch_id": batch_id})
+        rows, parts = rows.select(*self.schema.names), self._parts(before=batch_id)
+        merged = len(parts) >= MERGE_AFTER
+        if merged:
+            rows = self._rows(parts).unionByName(rows)
+        self.commit(batch_id, {"data": self.write_data(self.latest(rows)), "merged": merged})
 
 
 class BatchLog(_Manifests):
@@ -78,10 +99,11 @@ class BatchLog(_Manifests):
     def append(self, batch_id: int, rows: DataFrame) -> None:
         if self.has(batch_id):
             return
-        self.commit(batch_id, {"data": self.write_data(rows), "batch_id": batch_id})
+        self.commit(batch_id, {"data": self.write_data(rows)})
 
     def read(self) -> DataFrame:
-        paths = [self.get(s)["data"] for s in self.committed()]
-        if not paths:
+        if not self.committed():
             return self.spark.createDataFrame([], self.schema)
+        manifests = self.spark.read.schema("data string").option("pathGlobFilter", "*.json").json(f"{self.root}/_manifest")
+        paths = [m.data for m in manifests.collect()]
         return self.spark.read.schema(self.schema).parquet(*paths)

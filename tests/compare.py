@@ -10,13 +10,12 @@ from collections import Counter
 import duckdb
 
 from regsync.sources.schemas import SOURCE_TABLES
-from regsync.sources.tables import table_path
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in SOURCE_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 
 

@@ -5,20 +5,29 @@ import tempfile
 from compare import assert_same
 from conftest import data_dir
 from regsync.streaming import jobs
-from regsync.streaming.tables import SnapshotTable
+from regsync.streaming.tables import MERGE_AFTER, CurrentTable
 from regsync.sources.schemas import SCHEMAS
 
 
 def test_replayed_batch_is_not_applied_twice(spark):
     folder = tempfile.mkdtemp(prefix="state-")
-    table = SnapshotTable(spark, folder, SCHEMAS["cohort_members"])
+    table = CurrentTable(spark, folder, SCHEMAS["cohort_members"], lambda rows: rows)
     batch = spark.createDataFrame([(1,), (2,)], "subjectid long")
-    merge = lambda prior: prior.unionByName(batch)
-    table.apply_batch(0, merge)
-    table.apply_batch(0, merge)
+    table.apply_batch(0, batch)
+    table.apply_batch(0, batch)
     assert sorted(r.subjectid for r in table.read().collect()) == [1, 2]
 
 
+def test_merged_parts_keep_the_current_rows(spark):
+    schema = spark.createDataFrame([], "k int, v int").schema
+    table = CurrentTable(spark, tempfile.mkdtemp(prefix="state-"), schema,
+                         lambda rows: jobs.latest_rows(rows, ["k"], ["v"]))
+    for batch in range(MERGE_AFTER + 3):
+        table.apply_batch(batch, spark.createDataFrame([(batch % 3, batch), (7, -batch)], schema))
+    assert len(table._parts()) == 3
+    assert {r.k: r.v for r in table.read().collect()} == {0: 33, 1: 34, 2: 32, 7: 0}
+
+
 def test_relapse_stream_over_many_files_equals_one_batch(spark):
     root = data_dir("odd")
     landing = tempfile.mkdtemp(prefix="landing-")
