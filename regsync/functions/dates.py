@@ -91,11 +91,9 @@ def checked_date(year: Column, month: Column, day: Column) -> Column:
 
 def strict_iso_date(c: Column | str) -> Column:
     """Date of a text that is exactly yyyy-MM-dd, optionally followed by ' HH:mm:ss'; else NULL."""
-    col = _col(c)
-    shaped = col.rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$")
-    parts = [F.substring(col, 1, 4), F.substring(col, 6, 2), F.substring(col, 9, 2)]
-    y, m, d = [F.when(shaped, p.try_cast("int")) for p in parts]
-    return checked_date(y, m, d)
+    # The text is used once, since repaired dates are long expressions themselves.
+    shape = r"^((?!0000)\d{4}-\d{2}-\d{2})( \d{2}:\d{2}:\d{2})?$"
+    return F.regexp_extract(_col(c), shape, 1).try_cast("date")
 
 
 def is_valid_repaired_date(c: Column | str) -> Column:

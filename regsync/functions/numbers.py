@@ -35,12 +35,6 @@ def lenient_float(c: Column | str) -> Column:
     return F.coalesce(text.try_cast("double"), F.lit(0.0))
 
 
-def lenient_float_or_null(c: Column | str) -> Column:
-    """Like :func:`lenient_float`, but unreadable values give NULL."""
-    text = F.regexp_extract(_col(c), LEADING_FLOAT, 1)
-    return text.try_cast("double")
-
-
 def is_whole_number(c: Column | str) -> Column:
     """True when the whole text is a number (sign, digits, fraction, complete exponent)."""
     return _col(c).rlike(WHOLE_NUMBER)

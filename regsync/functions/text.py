@@ -26,17 +26,6 @@ def null_to_blank(c: Column | str, is_boolean: bool = False) -> Column:
     return F.coalesce(as_text(c, is_boolean), F.lit(""))
 
 
-def render_frame(df: DataFrame, keep_null: tuple[str, ...] = ()) -> DataFrame:
-    """Render every column of ``df`` as text; columns in ``keep_null`` keep NULL."""
-    out = []
-    for field in df.schema.fields:
-        is_bool = isinstance(field.dataType, BooleanType)
-        name = f"`{field.name}`"
-        expr = as_text(name, is_bool) if field.name in keep_null else null_to_blank(name, is_bool)
-        out.append(expr.alias(field.name))
-    return df.select(out)
-
-
 def id_suffix(c: Column | str, length: int = 4) -> Column:
     """The last ``length`` characters of an identifier (all of it if shorter); NULL stays NULL."""
     col = F.col(c) if isinstance(c, str) else c
@@ -56,9 +45,3 @@ def sentinel_recode(c: Column | str, sentinel: str, replacement: str) -> Column:
     """Replace one exact value (case and spaces matter); everything else, NULL included, is kept."""
     col = F.col(c) if isinstance(c, str) else c
     return F.when(col == F.lit(sentinel), F.lit(replacement)).otherwise(col)
-
-
-def is_blank(c: Column | str) -> Column:
-    """True for NULL or a string that is empty after trimming white space."""
-    col = F.col(c) if isinstance(c, str) else c
-    return col.isNull() | (F.trim(col) == F.lit(""))

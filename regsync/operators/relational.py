@@ -11,19 +11,6 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 100_000
 
 
-def project_rename(df: DataFrame, mapping: list[tuple[str, Column | str]]) -> DataFrame:
-    """Select, order and rename columns: ``[(output_name, source), ...]``."""
-    return df.select([(F.col(src) if isinstance(src, str) else src).alias(name)
-                      for name, src in mapping])
-
-
-def field_allowlist(df: DataFrame, fields: list[str]) -> DataFrame:
-    """Keep the named fields in order; a field the input lacks becomes a NULL string."""
-    present = set(df.columns)
-    return df.select([F.col(f"`{f}`") if f in present else F.lit(None).cast("string").alias(f)
-                      for f in fields])
-
-
 def role_rows(table: DataFrame, role_col: str, role: str, collation: str | None = None) -> DataFrame:
     """Rows of ``table`` playing one role, matched exactly or under a collation.
 
@@ -35,11 +22,6 @@ def role_rows(table: DataFrame, role_col: str, role: str, collation: str | None
     return table.where(col == F.lit(role))
 
 
-def union_distinct(*dfs: DataFrame) -> DataFrame:
-    """SQL ``UNION``: rows of all inputs by name, each distinct row once."""
-    return reduce(lambda a, b: a.unionByName(b), dfs).distinct()
-
-
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``dim`` marked for broadcast when its row count is within ``max_rows``.
 

@@ -160,39 +160,33 @@ def progression_threshold(baseline: Column) -> Column:
 
 
 def build_confirmed_progression(t: RegistryTables, confirm_days: int = 84) -> DataFrame:
-    """Subjects whose EDSS worsening from baseline is still present at a visit at least
-    ``confirm_days`` later.
-
-    Baseline is the first scored visit (greatest EDSS on that day). A visit
-    worsens when its EDSS reaches baseline plus the threshold; it is
-    confirmed when a later visit, at least ``confirm_days`` after it, is also
-    at or above that level. The progression date is the earliest confirmed
-    worsening visit, and the confirmation date the first qualifying visit
-    after it. Everything is a per-subject aggregate; no visit is paired with
-    every other visit.
+    """Subjects whose EDSS worsening from baseline lasts for at least ``confirm_days``.
+
+    Baseline is the first scored day; a day counts with its greatest EDSS. A day is
+    worse when it reaches baseline plus the threshold. Worse days without a better one
+    between them form a run, and a run is confirmed by its first day that lies
+    ``confirm_days`` or more after its start. Each subject's first confirmed run is
+    returned.
     """
-    scored = scored_visits(t).withColumn("edss", F.col("edss").cast("double"))
-    base = scored.groupBy("subjectid").agg(
-        F.min(F.struct(F.col("examdate"), (-F.col("edss")).alias("neg"))).alias("b"))
-    base = base.select("subjectid", F.col("b.examdate").alias("baseline_date"),
-                       (-F.col("b.neg")).alias("baseline_edss"))
+    daily = scored_visits(t).groupBy("subjectid", "examdate").agg(F.max("edss").cast("double").alias("edss"))
+    base = daily.groupBy("subjectid").agg(F.min(F.struct("examdate", "edss")).alias("b")).select(
+        "subjectid", F.col("b.examdate").alias("baseline_date"), F.col("b.edss").alias("baseline_edss"))
     level = F.col("baseline_edss") + progression_threshold(F.col("baseline_edss"))
-    worse = (scored.join(base, "subjectid")
-             .where((F.col("examdate") > F.col("baseline_date")) & (F.col("edss") >= level)))
-    last_worse = worse.groupBy("subjectid").agg(F.max("examdate").alias("last_worse"))
-    candidates = (worse.join(last_worse, "subjectid")
-                  .where(F.datediff("last_worse", "examdate") >= confirm_days))
-    first = candidates.groupBy("subjectid").agg(
-        F.min(F.struct("examdate", "edss")).alias("p"))
-    confirm = (worse.join(first, "subjectid")
-               .where(F.datediff("examdate", F.col("p.examdate")) >= confirm_days)
-               .groupBy("subjectid").agg(F.min(F.struct("examdate", "edss")).alias("c")))
-    return (first.join(confirm, "subjectid").join(base, "subjectid")
-            .select("subjectid", "baseline_date", "baseline_edss",
-                    F.col("p.examdate").alias("progression_date"),
-                    F.col("p.edss").alias("progression_edss"),
-                    F.col("c.examdate").alias("confirmation_date"),
-                    F.col("c.edss").alias("confirmed_edss")))
+    better = F.when(F.col("edss") < level, F.col("examdate"))
+    days = running_max_in_groups(daily.join(base, "subjectid"), "subjectid", ["examdate"],
+                                 month_bucket("examdate"), better, "last_better")
+    # The baseline day is below its own level, so every worse day has a better one before it.
+    worse = days.where(F.col("edss") >= level)
+    runs = worse.groupBy("subjectid", "last_better").agg(F.min(F.struct("examdate", "edss")).alias("p"))
+    confirmed = (worse.join(runs, ["subjectid", "last_better"])
+                 .where(F.datediff("examdate", F.col("p.examdate")) >= confirm_days)
+                 .groupBy("subjectid", "baseline_date", "baseline_edss")
+                 .agg(F.min(F.struct("p", "examdate", "edss")).alias("c")))
+    return confirmed.select("subjectid", "baseline_date", "baseline_edss",
+                            F.col("c.p.examdate").alias("progression_date"),
+                            F.col("c.p.edss").alias("progression_edss"),
+                            F.col("c.examdate").alias("confirmation_date"),
+                            F.col("c.edss").alias("confirmed_edss"))
 
 
 def confirmed_disability_progression(spark: SparkSession, root: str) -> DataFrame:
@@ -200,6 +194,23 @@ def confirmed_disability_progression(spark: SparkSession, root: str) -> DataFram
     return build_confirmed_progression(RegistryTables(spark, root))
 
 
+def build_relapse_free_interval(t: RegistryTables) -> DataFrame:
+    span = dated_visits(t).groupBy("subjectid").agg(
+        F.min("examdate").alias("first_visit"), F.max("examdate").alias("last_visit"))
+    relapsed = (dated_relapses(t).join(span, "subjectid")
+                .where((F.col("relapse_date") > F.col("first_visit")) & (F.col("relapse_date") <= F.col("last_visit")))
+                .groupBy("subjectid").agg(F.min("relapse_date").alias("relapse_date")))
+    end = F.coalesce("relapse_date", "last_visit")
+    return span.join(relapsed, "subjectid", "left").select(
+        "subjectid", "first_visit", "last_visit", end.alias("end_date"),
+        F.datediff(end, "first_visit").alias("days"), F.col("relapse_date").isNotNull().alias("relapsed"))
+
+
+def relapse_free_interval(spark: SparkSession, root: str) -> DataFrame:
+    """Each subject's days from the first visit to the next relapse, censored at the last visit."""
+    return build_relapse_free_interval(RegistryTables(spark, root))
+
+
 def build_relapse_counts_distinct(t: RegistryTables) -> DataFrame:
     members = t.cohort_members.select("subjectid").distinct()
     onset = t.subject_profile.groupBy("subjectid").agg(F.min("onsetyear").alias("onset_year"))

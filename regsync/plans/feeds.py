@@ -20,6 +20,8 @@ from regsync.functions.text import id_suffix, null_to_blank, presence_flag
 from regsync.operators.relational import dimension_lookup, role_rows
 from regsync.sources.schemas import LAB_COLUMNS, SYMPTOM_COLUMNS
 from regsync.sources.tables import RegistryTables
+from regsync.session import new_run_folder
+from regsync.sources.csv_dialects import write_feed_csv
 
 SOURCE_ID = "8"
 
@@ -86,12 +88,11 @@ PATIENT_COLUMNS = [
     "smoking_start_age", "smoking_quit_age", "family_history", "gender", "patient_identifier"]
 
 # Patient feed columns from subject_phi.
-PHI_PAIRS = [("first_name", "firstname"), ("last_name", "lastname"),
-               ("middle_name", "middlename"), ("suffix", "suffix"),
-               ("alt_last_name", "altlastname"), ("dob", "dob"),
-             ("birth_country", "birthcountry"),
-                ("maternal_birth_country", "motherbirthcountry"),
-                ("paternal_birth_country", "fatherbirthcountry")]
+PHI_PAIRS = [
+    ("first_name", "firstname"), ("last_name", "lastname"), ("middle_name", "middlename"),
+    ("suffix", "suffix"), ("alt_last_name", "altlastname"), ("dob", "dob"),
+    ("birth_country", "birthcountry"), ("maternal_birth_country", "motherbirthcountry"),
+    ("paternal_birth_country", "fatherbirthcountry")]
 # Patient feed columns from subject_profile.
 PROFILE_PAIRS = [
     ("alcohol_weekly_frequency", "drinkfreq"), ("smoker_status", "smokerstatus"),
@@ -312,24 +313,36 @@ def build_patients_feed(t: RegistryTables, distinct_relapses: bool = False) -> D
     return agg.select([values[c].alias(c) for c in PATIENT_COLUMNS]).distinct()
 
 
+def extract_feed(spark: SparkSession, root: str, feed: str, folder: str | None = None) -> DataFrame:
+    """Build ``feed`` once, write it as CSV under ``folder``/csv and return the stored rows.
+
+    The folder must be new; by default it is one in the session's output folder.
+    """
+    folder = folder or new_run_folder(spark, f"extract_{feed}")
+    FEED_BUILDERS[feed](RegistryTables(spark, root)).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    write_feed_csv(rows, f"{folder}/csv")
+    return rows
+
+
 def extract_attacks(spark: SparkSession, root: str) -> DataFrame:
-    """Relapse feed built from the tables under ``root``."""
-    return build_attacks_feed(RegistryTables(spark, root))
+    """The relapse feed of the tables under ``root``, also written as CSV."""
+    return extract_feed(spark, root, "attacks")
 
 
 def extract_treatments(spark: SparkSession, root: str) -> DataFrame:
-    """Treatment feed built from the tables under ``root``."""
-    return build_treatments_feed(RegistryTables(spark, root))
+    """The treatment feed of the tables under ``root``, also written as CSV."""
+    return extract_feed(spark, root, "treatments")
 
 
 def extract_visits(spark: SparkSession, root: str) -> DataFrame:
-    """Visit feed built from the tables under ``root``."""
-    return build_visits_feed(RegistryTables(spark, root))
+    """The visit feed of the tables under ``root``, also written as CSV."""
+    return extract_feed(spark, root, "visits")
 
 
 def extract_patients(spark: SparkSession, root: str) -> DataFrame:
-    """Patient feed built from the tables under ``root``."""
-    return build_patients_feed(RegistryTables(spark, root))
+    """The patient feed of the tables under ``root``, also written as CSV."""
+    return extract_feed(spark, root, "patients")
 
 
 def drop_childless_visits(spark: SparkSession, root: str) -> DataFrame:

@@ -154,8 +154,10 @@ def null_profile(df: DataFrame, table: str) -> DataFrame:
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
         F.sum(F.when(F.col("blank"), F.col("n")).otherwise(0)).alias("blanks"),
         F.count("value").alias("distinct_values"))
-    return out.select(F.lit(table).alias("table"), "column",
-                      *[F.col(c).cast("long") for c in ("rows", "nulls", "blanks", "distinct_values")])
+    columns = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column string")
+    return columns.join(out, "column", "left").select(
+        F.lit(table).alias("table"), "column",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("rows", "nulls", "blanks", "distinct_values")])
 
 
 def source_null_profile(spark: SparkSession, root: str) -> DataFrame:

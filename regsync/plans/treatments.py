@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from regsync.functions.dates import (END_OF_FOLLOW_UP, is_valid_repaired_date, leading_iso_date,
                                      partial_date_end, partial_date_start, relapse_date)
-from regsync.operators.ordered import month_bucket, sequence_in_groups
+from regsync.operators.ordered import month_bucket, running_max_in_groups, sequence_in_groups
 from regsync.operators.ranges import overlapping_pairs, points_in_intervals
 from regsync.operators.relational import bounded_broadcast
 from regsync.plans import feeds
@@ -81,21 +81,40 @@ def build_invalid_treatment_dates(t: RegistryTables) -> DataFrame:
     return flagged
 
 
+def quarantine_treatment_dates(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Write the episodes with invalid dates, one row per problem, to ``folder``/quarantine
+    and all others to ``folder``/clean; returns the quarantined rows."""
+    t = RegistryTables(spark, root)
+    build_invalid_treatment_dates(t).write.parquet(f"{folder}/quarantine")
+    bad = spark.read.parquet(f"{folder}/quarantine")
+    repaired_episodes(t).join(bad, "treatmentid", "left_anti").write.parquet(f"{folder}/clean")
+    return bad
+
+
 def invalid_treatment_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Episodes whose repaired dates are not real dates or end before they start, per problem."""
-    return build_invalid_treatment_dates(RegistryTables(spark, root))
+    """Episodes whose repaired dates are not real dates or end before they start, per problem.
+
+    They and the remaining clean episodes are written to a new folder.
+    """
+    return quarantine_treatment_dates(spark, root, new_run_folder(spark, "treatment_quarantine"))
 
 
-def quarantine_treatment_dates(spark: SparkSession, root: str, out_dir: str | None = None) -> str:
-    """Write quarantined episodes with their problems and the remaining clean episodes."""
-    t = RegistryTables(spark, root)
-    folder = out_dir or new_run_folder(spark, "treatment_quarantine")
-    bad = build_invalid_treatment_dates(t)
-    bad.write.parquet(f"{folder}/quarantine")
-    stored_bad = spark.read.parquet(f"{folder}/quarantine").select("treatmentid").distinct()
-    clean = repaired_episodes(t).join(stored_bad, "treatmentid", "left_anti")
-    clean.write.parquet(f"{folder}/clean")
-    return folder
+def build_adherence_gaps(t: RegistryTables, longer_than: int = 90) -> DataFrame:
+    """Runs of more than ``longer_than`` days between episodes of one subject and treatment type."""
+    order, month = ["start", "end", "treatmentid"], month_bucket("start")
+    episodes = (treatment_intervals(t).where(F.col("treatmenttypeid").isNotNull())
+                .withColumn("course", F.struct("subjectid", "treatmenttypeid")))
+    covered = running_max_in_groups(episodes, "course", order, month, F.col("end"), "covered")
+    follows = sequence_in_groups(covered, "course", order, month, previous=["covered"])
+    gaps = follows.select("subjectid", "treatmenttypeid", F.date_add("prev_covered", 1).alias("gap_start"),
+                          F.date_sub("start", 1).alias("gap_end"))
+    days = F.datediff("gap_end", "gap_start") + 1
+    return gaps.withColumn("gap_days", days).where(F.col("gap_days") > longer_than)
+
+
+def treatment_adherence_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps of more than 90 days between a subject's episodes of the same treatment type."""
+    return build_adherence_gaps(RegistryTables(spark, root))
 
 
 def build_treatment_exposure(t: RegistryTables) -> DataFrame:

@@ -1,10 +1,9 @@
 """The visit feed over small hand-written tables."""
 
 import datetime
-from decimal import Decimal
 
 from regsync.plans import feeds
-from regsync.sources.schemas import SCHEMAS
+from tables import write_tables
 
 TABLES = {
     "cohort_members": [{"subjectid": 1}, {"subjectid": 2}],
@@ -22,15 +21,8 @@ TABLES = {
 
 
 def test_members_with_and_without_visits(spark, tmp_path):
-    for name, rows in TABLES.items():
-        schema = SCHEMAS[name]
-        values = [tuple(_typed(row.get(f.name), f.dataType.typeName()) for f in schema) for row in rows]
-        spark.createDataFrame(values, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    root = write_tables(spark, tmp_path, TABLES)
     found = sorted((r.external_identifier, r.date, r.disease_course, r.nhpt_dominant_time)
-                   for r in feeds.extract_visits(spark, str(tmp_path)).collect())
+                   for r in feeds.extract_visits(spark, root).collect())
     assert found == [("", "", "", ""), ("10", "2020-05-01", "RR", "20.5"),
                      ("11", "2021-05-01", "", "21.0"), ("11", "2021-05-01", "", "22.0")]
-
-
-def _typed(value, kind):
-    return Decimal(str(value)) if kind == "decimal" and value is not None else value
