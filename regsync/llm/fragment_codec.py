@@ -5,7 +5,8 @@ token. Where two neighbouring bytes never do, the text can be cut for certain:
 encoding the fragments on their own and joining the ids gives the ids of the
 whole text. Cuts are made in front of white space and punctuation only, because there
 the tokenizer's own word splitting is the same with and without the cut. Fragments
-repeat a lot, so each worker keeps the ids of those it has met.
+repeat a lot, so each worker keeps the ids of those it has met. Where the tokenizer drops
+white space, texts are cut there first, and only words not met before are cut further.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -40,10 +42,11 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class FragmentCodec:
-    """Encodes and decodes texts with one tokenizer file."""
+class FragmentCodec(dict[bytes, bytes]):
+    """Encodes and decodes texts with one tokenizer file; maps the fragments met to their ids."""
 
     def __init__(self, tokenizer_file: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -57,7 +60,8 @@ class FragmentCodec:
         for token, i in vocabulary.items():
             self.pieces[i] = added[i] if i in added else bytes(map(alphabet.__getitem__, token))
         self._fragments = re.compile(self._fragment_pattern(), re.DOTALL).findall
-        self._ids: dict[bytes, bytes] = {}
+        dropped = not self.tokenizer.encode("\t\n\x0b\x0c\r ", add_special_tokens=False).ids
+        self._words = bytes.split if dropped else self._fragments
 
     def _fragment_pattern(self) -> bytes:
         """One byte and all that follows it up to the next certain cut."""
@@ -68,28 +72,34 @@ class FragmentCodec:
         # In front of punctuation a cut is certain only after an ASCII letter or digit.
         other = [b for b in range(256) if not bytes([b]).isalnum()]
         joined[np.ix_(other, [b for b in CUT_BEFORE if not bytes([b]).isspace()])] = True
-        follows = [b"[^" + re.escape(CUT_BEFORE) + b"]+"]
+        plain, follows = b"[^" + re.escape(CUT_BEFORE) + b"]*+", []
         for sign in CUT_BEFORE:
             if before := bytes(np.flatnonzero(joined[:, sign]).tolist()):
-                follows.append(b"(?<=[" + b"".join(b"\\x%02x" % b for b in before) + b"])\\x%02x" % sign)
-        return b".(?:" + b"|".join(follows) + b")*"
+                follows.append(b"\\x%02x(?<=[" % sign + b"".join(b"\\x%02x" % b for b in before) + b"]\\x%02x)" % sign)
+        return b"." + plain + b"(?:(?:" + b"|".join(follows) + b")" + plain + b")*+"
 
     def _cut(self, text: str | None) -> list[bytes]:
         content = (text or "").encode()
         if self._any_case and not any(token in (small := content.lower()) for token in self._added):
             content = small  # only added tokens depend on the case
-        return self._fragments(content)
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
-        cut = list(map(self._cut, texts))
-        met = set().union(*cut)
-        if len(self._ids) + len(met) > KEPT_FRAGMENTS:
-            self._ids.clear()
-        new = [f for f in met if f not in self._ids]
-        found = self.tokenizer.encode_batch_fast([f.decode() for f in new], add_special_tokens=False)
-        self._ids.update((f, np.array(e.ids, dtype="<u4").tobytes()) for f, e in zip(new, found))
-        return [b"".join(map(self._ids.__getitem__, fragments)) for fragments in cut]
+        return self._words(content)
+
+    def __missing__(self, fragment: bytes) -> bytes:
+        """The ids of a fragment not met before, from its parts if it can be cut further."""
+        parts = self._fragments(fragment)
+        if len(parts) > 1:
+            ids = b"".join(map(self.__getitem__, parts))
+        else:
+            found = self.tokenizer.encode_batch_fast([fragment.decode()], add_special_tokens=False)
+            ids = array("I", found[0].ids).tobytes()
+        self[fragment] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers; none for null."""
+        if len(self) > KEPT_FRAGMENTS:
+            self.clear()
+        return b"".join(map(self.__getitem__, self._cut(text)))
 
     def decode(self, ids: bytes) -> str:
         """The text behind ``ids``, special tokens included."""
@@ -131,7 +141,7 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", ids: st
     binary). An existing column named ``ids`` is replaced; other columns pass.
     """
     return _added_column(df, text, ids, "binary", pa.binary(),
-                         lambda values: codec(tokenizer_file).encode(values.to_pylist()))
+                         lambda values: (codec(tokenizer_file).encode(v.as_py()) for v in values))
 
 
 def decode_ids(df: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "decoded") -> DataFrame:

@@ -116,9 +116,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", te
                         ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
     def encoded(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
-        for at in range(0, batch.num_rows, BATCH_ROWS):
-            keys, texts = (column.to_pylist() for column in batch.slice(at, BATCH_ROWS).columns)
-            yield from zip(keys, codec(tokenizer_file).encode(texts))
+        for doc, text in zip(*batch.columns):
+            yield doc.as_py(), codec(tokenizer_file).encode(text.as_py())
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
         packer = SumOfSquaresPacker(window)
