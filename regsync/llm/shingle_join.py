@@ -41,13 +41,15 @@ SKETCH_BITS = 22
 SKETCH_PIECES = 16
 #: Digests of sets that a worker remembers in order to count copies once.
 REMEMBERED_SETS = 200_000
+#: Length of a block's number. Blocks that share one are compared in vain, but short numbers shuffle faster.
+BLOCK_BITS = 48
 #: A set's roles in a block: of the block's own band, and entered early.
 OWNED, SOON = 1, 2
 #: A part of a block holds about so many sets and shingles at most.
 PART_SETS = 2048
 PART_SHINGLES = 1_000_000
-#: Numbers of sets that are broadcast at most; more are joined by a shuffle.
-BROADCAST_SETS = 500_000
+#: Numbers of sets or blocks that are broadcast at most; more are joined by a shuffle.
+BROADCAST_NUMBERS = 2_000_000
 #: Sets whose computed overlaps are kept to derive those of later sets.
 KEPT_ANSWERS = 64
 
@@ -134,7 +136,7 @@ def index_blocks(size: int, shingles: np.ndarray, positions: np.ndarray) -> tupl
     band = int(np.log(size) / np.log(100 / LEAST_PERCENT)) if size else 0
     early = shingles[positions <= size - -(-2 * LEAST_PERCENT * size // (100 + LEAST_PERCENT))]
     late = shingles[len(early):]
-    blocks = [part ^ np.uint64((band + above) * 0xC2B2AE3D27D4EB4F % 2 ** 64)
+    blocks = [(part ^ np.uint64((band + above) * 0xC2B2AE3D27D4EB4F % 2 ** 64)) >> np.uint64(64 - BLOCK_BITS)
               for part, above in ((early, 0), (late, 0), (early, 1))]
     return blocks, [len(early), len(shingles)]
 
@@ -171,26 +173,35 @@ def described_sets(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
         describe, "doc_id long, row long, size long, `set` binary, blocks array<bigint>, early int, own int")
 
 
+def _broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """``stored``, a few numbers per row, marked for a broadcast if its rows are few enough."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_NUMBERS else stored
+
+
 def block_members(sets: DataFrame) -> DataFrame:
     """(task, row): the sets that must be compared with each other in one task.
 
-    ``sets`` has one row per distinct set, whose number is ``row``. Blocks are skipped unless they hold a set of their
+    ``sets`` has one row per distinct set, with its number ``row`` and its ``entry`` in the index. Blocks are skipped unless they hold a set of their
     own band and one that entered early, or if they hold two sets of sizes too different. Of
     blocks with the same members one remains. A long block is cut into parts by a hash,
     and each pair of its parts becomes a task.
     """
-    entries = (sets.select("row", "size", "early", "own", F.posexplode("blocks").alias("at", "block"))
+    entries = (sets.select("row", "entry.size", "entry.early", "entry.own", F.posexplode("entry.blocks").alias("at", "block"))
                .select("row", "size", "block", F.when(F.col("at") < F.col("early"), OWNED | SOON)
                       .when(F.col("at") < F.col("own"), OWNED).otherwise(SOON).alias("role")))
+    # Most blocks hold one set only. They are told by a count alone, and drop out before anything else is shuffled.
+    repeated = settled(entries.groupBy("block").count().where("count > 1").select("block"))
+    entries = settled(entries.join(_broadcast_if_small(repeated), "block"))
     blocks = (entries.groupBy("block").agg(
         F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most"),
         F.bit_or("role").alias("roles"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("members"))
-        .where((F.col("n") > 1) & (F.col("roles") == OWNED | SOON))
+        .where(F.col("roles") == OWNED | SOON)
         .where((F.col("n") > 2) | (100 * F.col("least") >= LEAST_PERCENT * F.col("most")))
         .groupBy("n", "least", "most", "members").agg(F.min("block").alias("block")))
     parts = F.ceil(F.greatest(F.col("n") / PART_SETS, F.col("n") * F.col("most") / PART_SHINGLES)).cast("int")
     part = F.pmod(F.xxhash64("row", F.lit(2)), F.col("parts")).cast("int")
-    return (entries.select("row", "block").join(blocks.select("block", parts.alias("parts")), "block")
+    kept = _broadcast_if_small(settled(blocks.select("block", parts.alias("parts"))))
+    return (entries.select("row", "block").join(kept, "block")
             .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .select(F.xxhash64("block", F.least("part", "other"), F.greatest("part", "other")).alias("task"), "row"))
 
@@ -286,15 +297,12 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = settled(described_sets(texts, shingle_frequencies(texts.select("text"))))
-    distinct = described.groupBy("set").agg(
-        F.min("doc_id").alias("first_id"), F.any_value("size").alias("size"), F.any_value("blocks").alias("blocks"),
-        F.any_value("early").alias("early"), F.any_value("own").alias("own"),
-        F.min(F.struct("doc_id", "row"))["row"].alias("row"))
+    distinct = settled(described.groupBy("set").agg(
+        F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "row"))["row"].alias("row"),
+        F.any_value(F.struct("size", "early", "own", "blocks")).alias("entry")))
     members = settled(block_members(distinct))
     # One document of each set that is to be compared gives its text.
-    wanted = members.select("row").distinct()
-    if wanted.count() <= BROADCAST_SETS:
-        wanted = F.broadcast(wanted)
+    wanted = _broadcast_if_small(members.select("row").distinct())
     compared = (texts.withColumn("row", F.xxhash64("doc_id", "text")).join(wanted, "row").dropDuplicates(["row"])
                 .select("row", "text"))
     links = (members.join(compared, "row").select("task", "row", "text").repartition("task").sortWithinPartitions("task")
