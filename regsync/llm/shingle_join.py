@@ -8,6 +8,8 @@ relations then save most of the work:
   that can link with its own, and blocks without a shingle early enough in one of their
   sets are skipped, as too little would remain to be shared.
 - Blocks with the same members are processed once.
+- Long texts often share a rare shingle by chance. Counts of shingles per range of hashes
+  bound the overlap of two sets, so most such pairs are skipped before texts are shipped.
 - Inside a list, the overlaps of a set with all others are derived from those already
   computed for a highly similar set: only the lists of the few shingles in which the
   two differ are walked.
@@ -21,7 +23,8 @@ from __future__ import annotations
 
 import hashlib
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +53,8 @@ PART_SETS = 2048
 PART_SHINGLES = 1_000_000
 #: Numbers of sets or blocks that are broadcast at most; more are joined by a shuffle.
 BROADCAST_NUMBERS = 2_000_000
+#: Tasks of more sets are not searched for sets without a possible partner.
+PROFILED_SETS = 64
 #: Sets whose computed overlaps are kept to derive those of later sets.
 KEPT_ANSWERS = 64
 
@@ -141,8 +146,25 @@ def index_blocks(size: int, shingles: np.ndarray, positions: np.ndarray) -> tupl
     return blocks, [len(early), len(shingles)]
 
 
+def hash_profile(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of equal ranges of hashes, about one range per six
+    shingles; empty if a count exceeds a byte."""
+    bits = max(1, len(shingles).bit_length() - 3)
+    counts = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else b""
+
+
+def may_link(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether sets with these profiles can link: they differ in at least as many shingles as their profiles do."""
+    if not len(a) or not len(b):
+        return True
+    ranges = min(len(a), len(b))
+    a, b = (counts.reshape(ranges, -1).sum(axis=1, dtype=np.int64) for counts in (a, b))
+    return (100 + LEAST_PERCENT) * np.abs(a - b).sum() <= (100 - LEAST_PERCENT) * (a.sum() + b.sum())
+
+
 def described_sets(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """Each document's set: its ``size``, a digest ``set`` and the ``blocks`` that it enters.
+    """Each document's set: its ``size``, a digest ``set``, its ``profile`` and the ``blocks`` that it enters.
 
     ``docs`` has ``doc_id`` and ``text``. Shingles that no other set has are left out. The
     first ``early`` blocks are entered early, and those from ``own`` on are of the next band.
@@ -152,7 +174,7 @@ def described_sets(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, entered, roles = [], [], [], []
+            sizes, digests, profiles, entered, roles = [], [], [], [], []
             for doc, value in zip(batch.column(0).to_pylist(), batch.column(2)):
                 shingles = shingle_set(value.as_py())
                 size = len(shingles)
@@ -162,15 +184,16 @@ def described_sets(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
                 blocks, role = index_blocks(size, shingles[prefix[positions]], positions)
                 sizes.append(size)
                 digests.append(hashlib.blake2b(shingles if size else f"empty {doc}".encode(), digest_size=16).digest())
+                profiles.append(hash_profile(shingles))
                 entered.append(np.concatenate(blocks).view(np.int64))
                 roles.append(role)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(entered, pa.list_(pa.int64())), *(pa.array(r, pa.int32()) for r in zip(*roles))],
-                ["doc_id", "row", "size", "set", "blocks", "early", "own"])
+                 pa.array(profiles, pa.binary()), pa.array(entered, pa.list_(pa.int64())), *(pa.array(r, pa.int32()) for r in zip(*roles))],
+                ["doc_id", "row", "size", "set", "profile", "blocks", "early", "own"])
 
     return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text").mapInArrow(
-        describe, "doc_id long, row long, size long, `set` binary, blocks array<bigint>, early int, own int")
+        describe, "doc_id long, row long, size long, `set` binary, profile binary, blocks array<bigint>, early int, own int")
 
 
 def _broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -262,20 +285,40 @@ def _pair_links(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
         yield 0, 1
 
 
-def _links_of_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of each task, whose rows (task, row, text) follow each other."""
-    def tasks() -> Iterator[dict[int, np.ndarray]]:
-        current, members = None, {}
-        for batch in batches:
-            for task, row, text in zip(*batch.columns):
-                if task != current:
+def _tasks(batches: Iterator[pa.RecordBatch], read: Callable) -> Iterator[dict[int, np.ndarray]]:
+    """The members of each task, from rows (task, row, content) of which a task's follow each other."""
+    current, members = None, {}
+    for batch in batches:
+        for task, row, content in zip(*batch.columns):
+            if task != current:
+                if members:
                     yield members
-                    current, members = task, {}
-                members[row.as_py()] = shingle_set(text.as_py())
+                current, members = task, {}
+            members[row.as_py()] = read(content.as_py())
+    if members:
         yield members
 
+
+def _with_possible_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each task that can link with another one, judged by their profiles.
+
+    Tasks are numbered anew by their members, so that equal ones can be told.
+    """
+    for members in _tasks(batches, lambda profile: np.frombuffer(profile, dtype=np.uint8)):
+        kept = set(members) if len(members) > PROFILED_SETS else set()
+        for x, y in combinations(members, 2) if not kept else ():
+            if not (x in kept and y in kept) and may_link(members[x], members[y]):
+                kept |= {x, y}
+        if kept:
+            rows = np.sort(np.fromiter(kept, dtype=np.int64))
+            task = np.full(len(rows), xxh3_64_intdigest(rows.tobytes()), dtype=np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(task), pa.array(rows)], ["task", "row"])
+
+
+def _links_of_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of each task, whose rows (task, row, text) follow each other."""
     found: list[tuple[int, int]] = []
-    for members in tasks():
+    for members in _tasks(batches, shingle_set):
         if len(members) > 1:
             rows, sets = list(members), list(members.values())
             links = _pair_links(sets) if len(sets) == 2 else AnswerSkippingJoin(sets).links()
@@ -299,8 +342,10 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
     described = settled(described_sets(texts, shingle_frequencies(texts.select("text"))))
     distinct = settled(described.groupBy("set").agg(
         F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "row"))["row"].alias("row"),
-        F.any_value(F.struct("size", "early", "own", "blocks")).alias("entry")))
-    members = settled(block_members(distinct))
+        F.any_value(F.struct("size", "early", "own", "profile", "blocks")).alias("entry")))
+    members = settled(block_members(distinct).join(distinct.select("row", "entry.profile"), "row")
+                      .select("task", "row", "profile").repartition("task").sortWithinPartitions("task")
+                      .mapInArrow(_with_possible_partner, "task long, row long").distinct())
     # One document of each set that is to be compared gives its text.
     wanted = _broadcast_if_small(members.select("row").distinct())
     compared = (texts.withColumn("row", F.xxhash64("doc_id", "text")).join(wanted, "row").dropDuplicates(["row"])
