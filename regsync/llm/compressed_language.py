@@ -23,6 +23,8 @@ from regsync.llm.common import read_table
 #: Labelled documents whose text fills one language's dictionary, and its bytes.
 SAMPLE_DOCUMENTS = 400
 DICTIONARY_BYTES = 1 << 17
+#: Parts in which a language is sampled first.
+SAMPLE_PARTS = 64
 #: Code points compressed at once.
 BLOCK_CHARS = 4096
 LEVEL = 6
@@ -47,9 +49,12 @@ def sample_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "la
     rows = (labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
             .where("lang IS NOT NULL AND text IS NOT NULL").withColumn("h", F.xxhash64("text")))
     # Hashes alone are ranked, so texts travel only for the chosen documents.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
-    chosen = (rows.select("lang", "h").distinct().withColumn("rank", rank)
-              .where(F.col("rank") <= SAMPLE_DOCUMENTS).select("lang", "h"))
+    # Ranks within parts of a language come first, so that no task sorts a whole language.
+    part = F.pmod("h", F.lit(SAMPLE_PARTS))
+    chosen = rows.select("lang", "h").distinct()
+    for group in (["lang", part], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("h"))
+        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCUMENTS).select("lang", "h")
     found = (rows.join(F.broadcast(chosen), ["lang", "h"]).groupBy("lang", "h").agg(F.min("text").alias("text"))
              .select("lang", "h", F.substring("text", 1, DICTIONARY_BYTES // 16).alias("text")).collect())
     content: dict[str, bytes] = {}
