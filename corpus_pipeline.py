@@ -19,6 +19,9 @@ from regsync.session import checkpoint_dir
 
 #: Name of the column that a stage works with and drops again.
 WORK = "_stage"
+#: Documents are near copies when they share this part, in percent, of their runs of so many words.
+COPY_PERCENT = 80
+COPY_WORDS = 5
 
 
 def _rewritten(docs: DataFrame, text, columns: list[str]) -> DataFrame:
@@ -45,7 +48,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest number."""
     rows = docs.withColumn(WORK, F.xxhash64(*docs.columns))
-    groups = shingle_join.group_near_copies(rows, key=WORK).select(WORK, "component_id").distinct()
+    groups = (shingle_join.group_near_copies(rows, key=WORK, width=COPY_WORDS, percent=COPY_PERCENT)
+              .select(WORK, "component_id").distinct())
     first = (groups.join(rows.select(WORK, "doc_id"), WORK).groupBy("component_id")
              .agg(F.min(F.struct("doc_id", WORK))[WORK].alias(WORK)).select(WORK))
     return rows.join(first, WORK, "left_semi").dropDuplicates([WORK]).select(*docs.columns)

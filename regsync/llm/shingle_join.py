@@ -36,8 +36,9 @@ from xxhash import xxh3_64_intdigest
 from regsync.llm.common import read_table, settled
 from regsync.operators.graph import linked_components
 
-#: Two sets link when their intersection holds this part, in percent, of their union.
+#: Unless a caller chooses otherwise, two sets link when their intersection holds this part, in percent, of their union.
 LEAST_PERCENT = 90
+#: Words of a shingle, unless a caller chooses otherwise.
 SHINGLE_WORDS = 3
 #: Counters of the frequency sketch that orders shingles, as a power of two, and its pieces.
 SKETCH_BITS = 22
@@ -59,8 +60,8 @@ PROFILED_SETS = 64
 KEPT_ANSWERS = 64
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """The distinct shingle hashes of a text, ascending.
+def shingle_set(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
+    """The distinct hashes of a text's shingles of ``width`` words, ascending.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. Fewer
     words than a shingle has form one; no word gives an empty set.
@@ -69,7 +70,7 @@ def shingle_set(text: str | None) -> np.ndarray:
     if not words:
         return np.empty(0, dtype=np.uint64)
     hashes = np.fromiter(map(xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
-    width = min(SHINGLE_WORDS, len(hashes))
+    width = min(width, len(hashes))
     mixed = np.full(len(hashes) - width + 1, width, dtype=np.uint64)
     for k in range(width):
         mixed = (mixed ^ hashes[k:len(hashes) - width + 1 + k]) * np.uint64(0x9E3779B97F4A7C15)
@@ -77,16 +78,16 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(mixed)
 
 
-def least_overlap(size: int) -> int:
+def least_overlap(size: int, percent: int = LEAST_PERCENT) -> int:
     """The intersection that a set of ``size`` needs with any partner."""
-    return -(-LEAST_PERCENT * size // 100)
+    return -(-percent * size // 100)
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
-def shingle_frequencies(texts: DataFrame) -> np.ndarray:
+def shingle_frequencies(texts: DataFrame, width: int) -> np.ndarray:
     """How often shingles occur in the distinct sets of ``texts``, in ``2**SKETCH_BITS`` counters.
 
     Every shingle of every text is counted. The counters are of fixed size, so rare
@@ -98,7 +99,7 @@ def shingle_frequencies(texts: DataFrame) -> np.ndarray:
         counts, seen = np.zeros(1 << SKETCH_BITS, dtype=np.uint32), set()
         for batch in batches:
             for value in batch.column(0):
-                shingles = shingle_set(value.as_py())
+                shingles = shingle_set(value.as_py(), width)
                 digest = hashlib.blake2b(shingles, digest_size=16).digest()
                 if digest not in seen:
                     if len(seen) >= REMEMBERED_SETS:
@@ -131,15 +132,15 @@ def _unpacked(counts: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(counts), dtype=np.uint32)
 
 
-def index_blocks(size: int, shingles: np.ndarray, positions: np.ndarray) -> tuple[list[np.ndarray], list[int]]:
+def index_blocks(size: int, shingles: np.ndarray, positions: np.ndarray, percent: int) -> tuple[list[np.ndarray], list[int]]:
     """The blocks of index lists that a set enters, and how many of them in each of three roles.
 
     Sizes fall into bands, so that partners are in the same band or in neighbouring ones.
     A set enters the blocks of its own band, first for shingles so early that it can be the
     smaller partner and then for the others; and as a smaller partner those of the next band.
     """
-    band = int(np.log(size) / np.log(100 / LEAST_PERCENT)) if size else 0
-    early = shingles[positions <= size - -(-2 * LEAST_PERCENT * size // (100 + LEAST_PERCENT))]
+    band = int(np.log(size) / np.log(100 / percent)) if size else 0
+    early = shingles[positions <= size - -(-2 * percent * size // (100 + percent))]
     late = shingles[len(early):]
     blocks = [(part ^ np.uint64((band + above) * 0xC2B2AE3D27D4EB4F % 2 ** 64)) >> np.uint64(64 - BLOCK_BITS)
               for part, above in ((early, 0), (late, 0), (early, 1))]
@@ -154,16 +155,16 @@ def hash_profile(shingles: np.ndarray) -> bytes:
     return counts.astype(np.uint8).tobytes() if counts.max() < 256 else b""
 
 
-def may_link(a: np.ndarray, b: np.ndarray) -> bool:
+def may_link(a: np.ndarray, b: np.ndarray, percent: int = LEAST_PERCENT) -> bool:
     """Whether sets with these profiles can link: they differ in at least as many shingles as their profiles do."""
     if not len(a) or not len(b):
         return True
     ranges = min(len(a), len(b))
     a, b = (counts.reshape(ranges, -1).sum(axis=1, dtype=np.int64) for counts in (a, b))
-    return (100 + LEAST_PERCENT) * np.abs(a - b).sum() <= (100 - LEAST_PERCENT) * (a.sum() + b.sum())
+    return (100 + percent) * np.abs(a - b).sum() <= (100 - percent) * (a.sum() + b.sum())
 
 
-def described_sets(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
+def described_sets(docs: DataFrame, frequencies: np.ndarray, width: int, percent: int) -> DataFrame:
     """Each document's set: its ``size``, a digest ``set``, its ``profile`` and the ``blocks`` that it enters.
 
     ``docs`` has ``doc_id`` and ``text``. Shingles that no other set has are left out. The
@@ -176,12 +177,12 @@ def described_sets(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
         for batch in batches:
             sizes, digests, profiles, entered, roles = [], [], [], [], []
             for doc, value in zip(batch.column(0).to_pylist(), batch.column(2)):
-                shingles = shingle_set(value.as_py())
+                shingles = shingle_set(value.as_py(), width)
                 size = len(shingles)
                 counts = shared.value[_counter(shingles)]
-                prefix = np.lexsort((shingles, counts))[:size - least_overlap(size) + 1]
+                prefix = np.lexsort((shingles, counts))[:size - least_overlap(size, percent) + 1]
                 positions = np.flatnonzero(counts[prefix] > 1)
-                blocks, role = index_blocks(size, shingles[prefix[positions]], positions)
+                blocks, role = index_blocks(size, shingles[prefix[positions]], positions, percent)
                 sizes.append(size)
                 digests.append(hashlib.blake2b(shingles if size else f"empty {doc}".encode(), digest_size=16).digest())
                 profiles.append(hash_profile(shingles))
@@ -201,7 +202,7 @@ def _broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_NUMBERS else stored
 
 
-def block_members(sets: DataFrame) -> DataFrame:
+def block_members(sets: DataFrame, percent: int) -> DataFrame:
     """(task, row): the sets that must be compared with each other in one task.
 
     ``sets`` has one row per distinct set, with its number ``row`` and its ``entry`` in the index. Blocks are skipped unless they hold a set of their
@@ -219,7 +220,7 @@ def block_members(sets: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most"),
         F.bit_or("role").alias("roles"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("members"))
         .where(F.col("roles") == OWNED | SOON)
-        .where((F.col("n") > 2) | (100 * F.col("least") >= LEAST_PERCENT * F.col("most")))
+        .where((F.col("n") > 2) | (100 * F.col("least") >= percent * F.col("most")))
         .groupBy("n", "least", "most", "members").agg(F.min("block").alias("block")))
     parts = F.ceil(F.greatest(F.col("n") / PART_SETS, F.col("n") * F.col("most") / PART_SHINGLES)).cast("int")
     part = F.pmod(F.xxhash64("row", F.lit(2)), F.col("parts")).cast("int")
@@ -232,8 +233,9 @@ def block_members(sets: DataFrame) -> DataFrame:
 class AnswerSkippingJoin:
     """Finds the links among some sets, each set's overlaps from those of a similar one."""
 
-    def __init__(self, sets: list[np.ndarray]):
+    def __init__(self, sets: list[np.ndarray], percent: int):
         self.sets = sets
+        self.percent = percent
         self.sizes = np.array([len(s) for s in sets])
         names, self.ids = np.unique(np.concatenate(sets), return_inverse=True)
         self.bounds = np.concatenate(([0], np.cumsum(self.sizes)))
@@ -270,7 +272,7 @@ class AnswerSkippingJoin:
         group = np.arange(len(self.sets))
         for x in range(len(self.sets) - 1):
             common = self.overlaps(x)
-            linked = 100 * common >= LEAST_PERCENT * (self.sizes + self.sizes[x] - common)
+            linked = 100 * common >= self.percent * (self.sizes + self.sizes[x] - common)
             linked[:x + 1] = False
             for y in np.flatnonzero(linked & (group != group[x])):
                 if group[y] != group[x]:
@@ -278,10 +280,10 @@ class AnswerSkippingJoin:
                     group[group == group[y]] = group[x]
 
 
-def _pair_links(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+def _pair_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     a, b = sets
     common = len(np.intersect1d(a, b, assume_unique=True))
-    if 100 * common >= LEAST_PERCENT * (len(a) + len(b) - common):
+    if 100 * common >= percent * (len(a) + len(b) - common):
         yield 0, 1
 
 
@@ -299,7 +301,7 @@ def _tasks(batches: Iterator[pa.RecordBatch], read: Callable) -> Iterator[dict[i
         yield members
 
 
-def _with_possible_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_possible_partner(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The members of each task that can link with another one, judged by their profiles.
 
     Tasks are numbered anew by their members, so that equal ones can be told.
@@ -307,7 +309,7 @@ def _with_possible_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for members in _tasks(batches, lambda profile: np.frombuffer(profile, dtype=np.uint8)):
         kept = set(members) if len(members) > PROFILED_SETS else set()
         for x, y in combinations(members, 2) if not kept else ():
-            if not (x in kept and y in kept) and may_link(members[x], members[y]):
+            if not (x in kept and y in kept) and may_link(members[x], members[y], percent):
                 kept |= {x, y}
         if kept:
             rows = np.sort(np.fromiter(kept, dtype=np.int64))
@@ -315,13 +317,13 @@ def _with_possible_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             yield pa.RecordBatch.from_arrays([pa.array(task), pa.array(rows)], ["task", "row"])
 
 
-def _links_of_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links_of_tasks(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Links of each task, whose rows (task, row, text) follow each other."""
     found: list[tuple[int, int]] = []
-    for members in _tasks(batches, shingle_set):
+    for members in _tasks(batches, lambda text: shingle_set(text, width)):
         if len(members) > 1:
             rows, sets = list(members), list(members.values())
-            links = _pair_links(sets) if len(sets) == 2 else AnswerSkippingJoin(sets).links()
+            links = _pair_links(sets, percent) if len(sets) == 2 else AnswerSkippingJoin(sets, percent).links()
             found += ((rows[x], rows[y]) for x, y in links)
         if len(found) >= 10_000:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
@@ -330,28 +332,31 @@ def _links_of_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
 
 
-def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                      width: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
     """(key, n_shingles, component_id) of every row of ``docs``.
 
+    Shingles have ``width`` words. Two texts link when they share at least ``percent``
+    (1 to 99) of all shingles that either has.
     ``component_id`` is the smallest key that can be reached through links, its own
     included. Null texts and texts without words link with nothing. Repeated rows and
     keys keep a row each; a null key is never the smallest of a group that has others.
     An empty table gives no rows.
     """
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    described = settled(described_sets(texts, shingle_frequencies(texts.select("text"))))
+    described = settled(described_sets(texts, shingle_frequencies(texts.select("text"), width), width, percent))
     distinct = settled(described.groupBy("set").agg(
         F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "row"))["row"].alias("row"),
         F.any_value(F.struct("size", "early", "own", "profile", "blocks")).alias("entry")))
-    members = settled(block_members(distinct).join(distinct.select("row", "entry.profile"), "row")
+    members = settled(block_members(distinct, percent).join(distinct.select("row", "entry.profile"), "row")
                       .select("task", "row", "profile").repartition("task").sortWithinPartitions("task")
-                      .mapInArrow(_with_possible_partner, "task long, row long").distinct())
+                      .mapInArrow(lambda batches: _with_possible_partner(batches, percent), "task long, row long").distinct())
     # One document of each set that is to be compared gives its text.
     wanted = _broadcast_if_small(members.select("row").distinct())
     compared = (texts.withColumn("row", F.xxhash64("doc_id", "text")).join(wanted, "row").dropDuplicates(["row"])
                 .select("row", "text"))
     links = (members.join(compared, "row").select("task", "row", "text").repartition("task").sortWithinPartitions("task")
-             .mapInArrow(_links_of_tasks, "a long, b long"))
+             .mapInArrow(lambda batches: _links_of_tasks(batches, width, percent), "a long, b long"))
     groups = linked_components(links, "a", "b").withColumnsRenamed({"node": "row", "component": "root"})
     rooted = (distinct.select("set", "row", "first_id").join(groups, "row", "left")
               .withColumn("root", F.coalesce("root", "row")))
