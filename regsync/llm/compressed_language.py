@@ -23,6 +23,8 @@ from regsync.llm.common import read_table
 #: Labelled documents whose text fills one language's dictionary, and its bytes.
 SAMPLE_DOCUMENTS = 400
 DICTIONARY_BYTES = 1 << 17
+#: Code points that a sampled document gives to a dictionary at most, its first ones, so that no long text fills one alone.
+SAMPLE_CHARS = DICTIONARY_BYTES // 16
 #: Parts in which a language is sampled first.
 SAMPLE_PARTS = 64
 #: Code points compressed at once.
@@ -44,7 +46,9 @@ def sample_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "la
     """Raw dictionary content per language, from at most ``SAMPLE_DOCUMENTS`` documents each.
 
     The documents are those with the smallest text hashes, each text once, so the sample
-    does not depend on the order of rows. Null texts and null languages take no part.
+    does not depend on the order of rows. Of each text only the first ``SAMPLE_CHARS`` code
+    points are used, and of all of them together the first ``DICTIONARY_BYTES`` bytes. Null
+    texts and null languages take no part.
     """
     rows = (labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
             .where("lang IS NOT NULL AND text IS NOT NULL").withColumn("h", F.xxhash64("text")))
@@ -56,7 +60,7 @@ def sample_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "la
         rank = F.row_number().over(Window.partitionBy(*group).orderBy("h"))
         chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCUMENTS).select("lang", "h")
     found = (rows.join(F.broadcast(chosen), ["lang", "h"]).groupBy("lang", "h").agg(F.min("text").alias("text"))
-             .select("lang", "h", F.substring("text", 1, DICTIONARY_BYTES // 16).alias("text")).collect())
+             .select("lang", "h", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect())
     content: dict[str, bytes] = {}
     for row in sorted(found, key=lambda r: (r.lang, r.h)):
         if len(content.setdefault(row.lang, b"")) < DICTIONARY_BYTES:
