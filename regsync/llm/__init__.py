@@ -13,4 +13,8 @@ Each module holds one operator as functions on DataFrames, and a job of
 - ``compressed_language``: language by compression against sample dictionaries
 - ``shard_balance``: groups of equal texts spread evenly over shards
 - ``shingle_join``: groups of near copies by exact Jaccard similarity
+- ``simhash_trie``: groups of near copies by fingerprints, joined in binary tries
+- ``conversation_trie``: what conversations share from their beginning, with sums per
+  subtree; ``list_ranking`` orders the tour that gives them
+- ``token_alignment``: how the tokens of two vocabularies share the bytes of a text
 """

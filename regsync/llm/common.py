@@ -29,3 +29,15 @@ def settled(df: DataFrame) -> DataFrame:
     not compute it again and a lost executor costs nothing that is stored."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def join_by_share(rows: DataFrame, table: DataFrame, on: list[str], count: str, parts: int) -> DataFrame:
+    """``rows`` joined with ``table``, which says in ``count`` how many rows have each key.
+
+    Keys that hold at least one in ``parts`` of all rows are ``parts`` at most. They are sent
+    to every task, and only rows with rarer keys are shuffled, so no key is a task's burden.
+    """
+    total = table.agg(F.sum(count)).first()[0] or 0
+    frequent = F.broadcast(table.where(F.col(count) * parts >= total))
+    return rows.join(frequent, on).unionByName(
+        rows.join(frequent, on, "left_anti").join(table.where(F.col(count) * parts < total), on))
