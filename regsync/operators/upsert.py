@@ -16,6 +16,8 @@ nothing is replayed row by row and no key's rows are gathered in one place.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,28 +32,43 @@ UNPROCESSABLE = "Unprocessable Entity"
 CREATED, ACCEPTED, UNPROCESSABLE_CODE = 201, 202, 422
 
 
+def blank_value(c: Column) -> Column:
+    """NULL, empty or nothing but spaces."""
+    return c.isNull() | (F.trim(c) == F.lit(""))
+
+
 def blank_key(source_id: Column, external_identifier: Column) -> Column:
     """A key part that is NULL or empty after trimming makes the key blank."""
-    def blank(c):
-        return c.isNull() | (F.trim(c) == F.lit(""))
-    return blank(source_id) | blank(external_identifier)
+    return blank_value(source_id) | blank_value(external_identifier)
+
+
+#: What ``url_encode`` writes differently from a path segment, where - . _ ~ stay and all else is encoded.
+_SEGMENT = {"+": "%20", "*": "%2A", "%7E": "~"}
 
 
 def url_segment(c: Column) -> Column:
-    """Percent-encode a value for a path segment (a space is %20, not +)."""
-    return F.replace(F.url_encode(c), F.lit("+"), F.lit("%20"))
+    """Percent-encode a value for a path segment."""
+    encoded = F.url_encode(c)
+    for written, wanted in _SEGMENT.items():
+        encoded = F.replace(encoded, F.lit(written), F.lit(wanted))
+    return encoded
 
 
-def resource_paths(collection: str, base_url: str = "") -> tuple[Column, Column]:
-    """Insert path ``api/v1/{collection}`` and update path
-    ``api/v1/sources/{source}/{collection}/{id}`` for each request."""
-    prefix = base_url.rstrip("/") + "/" if base_url else ""
-    insert = F.lit(f"{prefix}api/v1/{collection}")
-    update = F.concat(F.lit(f"{prefix}api/v1/sources/"),
-                      url_segment(F.coalesce(F.col("source_id"), F.lit(""))),
-                      F.lit(f"/{collection}/"),
-                      url_segment(F.coalesce(F.col("external_identifier"), F.lit(""))))
-    return insert, update
+INSERT_PATH = "api/v1/{collection}"
+UPDATE_PATH = "api/v1/sources/{source_id}/{collection}/{external_identifier}"
+
+
+def resource_paths(collection: str, update_path: str = UPDATE_PATH) -> tuple[Column, Column]:
+    """Insert and update path of each request; a missing part of the key is empty.
+
+    ``update_path`` may name ``{source_id}``, ``{collection}`` and ``{external_identifier}``.
+    """
+    def filled(part: str) -> Column:
+        if part == "{collection}":
+            return F.lit(collection)
+        return url_segment(F.coalesce(F.col(part[1:-1]), F.lit(""))) if part.startswith("{") else F.lit(part)
+    return (F.lit(INSERT_PATH.format(collection=collection)),
+            F.concat(*map(filled, re.split(r"(\{\w+\})", update_path))))
 
 
 def _attempt(verb: str, path: Column, body: Column, code: Column) -> Column:
@@ -60,9 +77,12 @@ def _attempt(verb: str, path: Column, body: Column, code: Column) -> Column:
 
 
 def plan_upsert(requests: DataFrame, prior_state: DataFrame, policy: str,
-                order: list[Column | str], collection: str) -> DataFrame:
+                order: list[Column | str], collection: str, needs_source: bool = True) -> DataFrame:
     """Decide every request of a batch against a prior target state.
 
+    A key without an external identifier is never stored, nor, if ``needs_source``,
+    one with a blank source id.
+
     ``requests`` holds ``source_id``, ``external_identifier``, ``insert_body``
     and ``update_body``. Returns one row per request with ``txn_index``
     (1..N in ``order``), both status codes (NULL when a call was not made),
@@ -81,7 +101,8 @@ def plan_upsert(requests: DataFrame, prior_state: DataFrame, policy: str,
 
     is_first = F.col("txn_index") == F.col("__first")
     was_present = F.coalesce(F.col("__present"), F.lit(False))
-    blank = blank_key(F.col("source_id"), F.col("external_identifier"))
+    blank = (blank_key(F.col("source_id"), F.col("external_identifier")) if needs_source
+             else blank_value(F.col("external_identifier")))
     insert_path, update_path = resource_paths(collection)
     null_int = F.lit(None).cast("int")
 

@@ -96,6 +96,16 @@ INSERT_FIRST_OUTPUTS = _COMMON_OUTPUTS + [("body", "insert_body")]
 UPDATE_FIRST_OUTPUTS = _COMMON_OUTPUTS + [("body", "update_body"), ("error_message", "error_message")]
 
 
+def _delivery(lines: DataFrame) -> list[str]:
+    """The columns that say where a partner's line stood; other feeds have none."""
+    return [c for c in ("file_name", "line_no") if c in lines.columns]
+
+
+def _upload_order(lines: DataFrame, by_key: list[Column]) -> list[Column]:
+    """Delivered lines apply in the order of their files, other rows by key and body."""
+    return [F.col(c).asc_nulls_first() for c in _delivery(lines)] or by_key
+
+
 def plain_requests(feed: DataFrame, columns: list[str]) -> Requests:
     """Insert-first requests whose body is the row itself, keyed by the feed's own key."""
     body = row_to_json([F.col(f"`{c}`") for c in columns])
@@ -124,9 +134,9 @@ def routed_requests(feed: DataFrame, columns: list[str]) -> Requests:
               for c in columns]
     body = row_to_json(fields)
     frame = feed.select(s.cast("string").alias("source_id"), "external_identifier",
-                        body.alias("insert_body"), body.alias("update_body"), s.alias("__s"))
+                        body.alias("insert_body"), body.alias("update_body"), s.alias("__s"), *_delivery(feed))
     order = [F.col("__s"), F.col("external_identifier").asc_nulls_first(), F.col("update_body")]
-    return Requests(frame, order, UPDATE_FIRST_OUTPUTS)
+    return Requests(frame, _upload_order(feed, order), UPDATE_FIRST_OUTPUTS)
 
 
 def visit_upload_requests(feed: DataFrame) -> Requests:
@@ -142,9 +152,9 @@ def visit_upload_requests(feed: DataFrame) -> Requests:
     frame = feed.select(s.cast("string").alias("source_id"),
                         ext.cast("string").alias("external_identifier"),
                         body.alias("insert_body"), body.alias("update_body"),
-                        s.alias("__s"), ext.alias("__ext"))
+                        s.alias("__s"), ext.alias("__ext"), *_delivery(feed))
     order = [F.col("__s"), F.col("__ext"), F.col("update_body")]
-    return Requests(frame, order, UPDATE_FIRST_OUTPUTS)
+    return Requests(frame, _upload_order(feed, order), UPDATE_FIRST_OUTPUTS)
 
 
 def partner_patient_requests(lines: DataFrame) -> Requests:
@@ -153,7 +163,7 @@ def partner_patient_requests(lines: DataFrame) -> Requests:
     Genetics values become numbers (unreadable: 0.0), handedness ``U`` becomes
     blank, and the body is wrapped under ``patient``.
     """
-    payload_cols = [c for c in lines.columns if c not in ("file_name", "line_no")]
+    payload_cols = [c for c in lines.columns if c not in _delivery(lines)]
     fields = []
     for c in payload_cols:
         if c in GENETICS_COLUMNS:
@@ -164,9 +174,8 @@ def partner_patient_requests(lines: DataFrame) -> Requests:
             fields.append(F.col(f"`{c}`"))
     body = json_envelope("patient", fields)
     frame = lines.select("source_id", "external_identifier", body.alias("insert_body"),
-                         body.alias("update_body"), "file_name", "line_no")
-    order = [F.col("file_name").asc_nulls_first(), F.col("line_no").asc_nulls_first()]
-    return Requests(frame, order, UPDATE_FIRST_OUTPUTS)
+                         body.alias("update_body"), *_delivery(lines))
+    return Requests(frame, _upload_order(lines, _key_order()), UPDATE_FIRST_OUTPUTS)
 
 
 @dataclass
@@ -221,12 +230,18 @@ def run_loader(spark: SparkSession, name: str, rows: DataFrame, store: TargetSto
     version to ``store``. ``base_seq`` pins the target version the batch is
     decided against (default: the current one).
     """
+    return apply_requests(spark, name, requests_for(name, rows), store, run_folder, run_id, base_seq, info)
+
+
+def apply_requests(spark: SparkSession, name: str, req: Requests, store: TargetStore, run_folder: str,
+                   run_id: str = "run", base_seq: int | None = None, info: dict | None = None,
+                   needs_source: bool = True) -> DataFrame:
+    """Apply the requests of loader ``name`` as ``run_loader`` does."""
     loader = LOADERS[name]
-    req = requests_for(name, rows)
     if base_seq is None:
         base_seq, _ = store.latest(loader.collection)
     prior = store.read(loader.collection, base_seq)
-    planned = plan_upsert(req.frame, prior, loader.policy, req.order, loader.collection)
+    planned = plan_upsert(req.frame, prior, loader.policy, req.order, loader.collection, needs_source)
     planned.write.parquet(f"{run_folder}/outcomes")
     stored = spark.read.parquet(f"{run_folder}/outcomes")
 
@@ -238,7 +253,7 @@ def run_loader(spark: SparkSession, name: str, rows: DataFrame, store: TargetSto
         audit.write_lines(audit.full_log(with_body, label), f"{run_folder}/full_log", "entry")
     counts = outcome_counts(stored)
     store.commit(loader.collection, next_state(prior, stored), base_seq,
-                 {"loader": name, "run_id": run_id, "counts": counts, **(info or {})})
+                 {"loader": name, "run_id": run_id, "read": base_seq, "counts": counts, **(info or {})})
     return stored.select([F.col(src).alias(name) for name, src in req.outputs])
 
 

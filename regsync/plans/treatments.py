@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regsync.functions.dates import (END_OF_FOLLOW_UP, is_valid_repaired_date, leading_iso_date,
@@ -132,6 +132,32 @@ def treatment_exposure(spark: SparkSession, root: str) -> DataFrame:
     return build_treatment_exposure(RegistryTables(spark, root))
 
 
+def build_relapse_free_survival(t: RegistryTables) -> DataFrame:
+    """Kaplan-Meier curves per treatment class: days from an episode's start to the next relapse.
+
+    An episode without a relapse up to its end is censored there. Counts per class and number
+    of days are taken first, so the ordered sums run over days and not over episodes.
+    """
+    episodes = treatment_intervals(t)
+    dates = t.relapses.select("subjectid", relapse_date("attackyr", "attackmo", "attackdy").alias("relapse")).where(
+        F.col("relapse").isNotNull()).distinct()
+    first = (points_in_intervals(dates, episodes, "subjectid", "relapse", "start", "end").where(F.col("relapse") > F.col("start"))
+             .groupBy("treatmentid").agg(F.min("relapse").alias("relapse")))
+    classes = bounded_broadcast(t.treatment_types.select("treatmenttypeid", F.trim("class").alias("class")))
+    followed = (episodes.join(first, "treatmentid", "left").join(classes, "treatmenttypeid", "left")
+                .select("class", F.datediff(F.coalesce("relapse", "end"), "start").alias("days"), F.col("relapse").isNotNull().alias("event")))
+    per_day = followed.groupBy("class", "days").agg(F.count("*").alias("episodes"), F.count_if("event").alias("events"))
+    in_class = Window.partitionBy("class")
+    at_risk = per_day.withColumn("at_risk", F.sum("episodes").over(in_class.orderBy(F.desc("days")))).where("events > 0")
+    curve = F.product(1 - F.col("events") / F.col("at_risk")).over(in_class.orderBy("days"))
+    return at_risk.select("class", "days", "at_risk", "events", curve.alias("relapse_free"))
+
+
+def relapse_free_survival_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """How long patients stay relapse-free after starting a treatment, as a curve per treatment class."""
+    return build_relapse_free_survival(RegistryTables(spark, root))
+
+
 def treatment_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of a subject's episodes whose date ranges overlap, with the overlap length."""
     iv = treatment_intervals(RegistryTables(spark, root))

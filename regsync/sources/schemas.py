@@ -72,6 +72,32 @@ SCHEMAS: dict[str, StructType] = {
 
 SOURCE_TABLES = list(SCHEMAS)
 
+_LINE = [("file_name", S), ("line_no", I), ("external_identifier", S), ("patient_external_identifier", S),
+         ("patient_source_id", S), ("source_id", S)]
+
+# Tables exchanged with others: the partner study's further deliveries, all text but for the
+# line number, and the records that the receiving registry holds.
+EXCHANGE_SCHEMAS: dict[str, StructType] = {
+    "partner_visit_feed": _schema(*_LINE, *[(c, S) for c in (
+        "date", "age_at_visit", "msss", "edss", "fssc_visual", "fssc_brainstem", "fssc_pyramidal",
+        "fssc_cerebellar", "fssc_sensory", "fssc_bowel", "fssc_mental", "pasat_score",
+        "nhpt_dominant_time", "nhpt_nondominant_time", "timed_walk_trial1_time",
+        "timed_walk_trial2_time", "timed_walk_trial1_incomplete_details",
+        "timed_walk_trial2_incomplete_details", "disease_course", "disease_duration", "sdmt_score",
+        "csf_igg", "csf_ocb", "csf_cell_count", "brain_volume", "white_matter_volume",
+        "grey_matter_volume", "cortical_grey_matter_volume", "ventricular_csf_volume", "mri_date",
+        "nhpt_nondominant_incomplete_details", "nhpt_dominant_incomplete_details",
+        "ambulation_index")]),
+    "partner_attack_feed": _schema(*_LINE, *[(c, S) for c in (
+        "year", "month", "day", "optic_neuritis", "optic_neuritis_side", "cerebellar",
+        "long_tract_motor", "cognitive", "brainstem", "spinal_cord", "long_tract_sensory",
+        "unknown_system_affected", "steroids_used", "fully_recovered")]),
+    "partner_treatment_feed": _schema(*_LINE, *[(c, S) for c in (
+        "start_date", "end_date", "name", "category", "dosage", "treatment_stopped_due_to_efficacy")]),
+    "registry_targets": _schema(("record_id", L), ("collection", S), ("source_id", S),
+                                ("external_identifier", S), ("body", S)),
+}
+
 # Key used to spot conflicting repeats; the first column unless stated here.
 CONFLICT_KEYS: dict[str, list[str]] = {
     "partner_subject_feed": ["file_name", "line_no"],

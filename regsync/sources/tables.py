@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regsync.session import path_exists
-from regsync.sources.schemas import SCHEMAS
+from regsync.sources.schemas import EXCHANGE_SCHEMAS, SCHEMAS
 
 
 def table_path(spark: SparkSession, root: str, name: str) -> str:
@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     The schema is given to the reader, so no footer is sampled for inference
     and only the columns a plan uses are decoded.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, root, name))
+    return spark.read.schema((SCHEMAS | EXCHANGE_SCHEMAS)[name]).parquet(table_path(spark, root, name))
 
 
 class RegistryTables:
