@@ -28,7 +28,7 @@ from regsync.llm.common import read_table
 
 #: Pages from which training layouts are made, layouts per page, and the size of the model.
 TRAINING_PAGES = 200
-LAYOUTS = 4
+LAYOUTS = 12
 TREES, TREE_DEPTH = 15, 4
 
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure "
@@ -44,6 +44,7 @@ SIDE_WORDS = set("ad ads advert advertisement alert aside banner bar breadcrumb
 MAIN_WORDS = set("article articlebody body content entry main page post story text".split())
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
+    | <svg\b(?:[^>"'/]++|"[^"]*+"|'[^']*+'|/(?!>))*+/>
     | <(?P<raw>script|style|noscript|template|title|textarea|select|svg|iframe|object)\b.*?(?:</(?P=raw)\s*>|\Z)
     | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>
     | <[!?/a-z][^>]*(?:>|\Z)""", re.DOTALL | re.IGNORECASE | re.VERBOSE)
@@ -153,23 +154,39 @@ class Page:
 
 def layout(blocks: list[str], chance: random.Random) -> str:
     """A page with ``blocks`` as its main text, among parts that are none, in a layout drawn by ``chance``."""
+    def name() -> str:
+        """A name that says nothing, as many pages have."""
+        return "".join(chance.choices("bcdfghjklmnpqrstvwxz", k=chance.randint(1, 4))) + str(chance.randint(0, 99))
+
+    def links(texts: list[str], count: int) -> list[str]:
+        return [f'<a href="#">{" ".join(t.split()[:chance.randint(1, 3)])}</a>' for t in (texts * count)[:count]]
+
+    def extra(text: str) -> str:
+        """What main texts hold besides paragraphs; it stands between or after them."""
+        items = [f"<li>{t}</li>" for t in (links([text], chance.randint(1, 4)) if chance.random() < 0.5 else text.split(". "))]
+        cells = [f"<tr><td>{t}</td><td>{len(t)}</td></tr>" for t in text.split(". ")]
+        return chance.choice((f"<ul>{''.join(items)}</ul>", f"<ol>{''.join(items)}</ol>", f"<table>{''.join(cells)}</table>",
+                              f"<blockquote>{text}</blockquote>", f"<p>{text} {links([text], 1)[0]}</p>"))
+
     def part(main: bool) -> str:
-        word = chance.choice(sorted(MAIN_WORDS if main else SIDE_WORDS))
         tags = ("article", "main", "section", "div") if main else ("nav", "header", "footer", "aside", "form", "div")
         tag = chance.choice(tags)
-        named = tag in ("div", "section") or chance.random() < 0.3
-        name = f' {chance.choice(("class", "id"))}="{word}"' if named else ""
+        telling = chance.random() < 0.7
+        word = chance.choice(sorted(MAIN_WORDS if main else SIDE_WORDS)) if telling else name()
+        named = tag in ("div", "section") and chance.random() < 0.9 or chance.random() < 0.3
+        attrs = f' {chance.choice(("class", "id"))}="{word}"' if named else ""
         texts = [escape(t) for t in (blocks if main else chance.choices(blocks, k=chance.randint(1, 4)))]
         if main:
-            inner = f"<h1>{texts[0][:80]}</h1>" * (chance.random() < 0.7) + "".join(f"<p>{t}</p>" for t in texts)
-            name += f" {_MARKED}"
-        elif chance.random() < 0.5:
-            links = (" ".join(t.split()[:chance.randint(1, 3)]) for t in texts * 3)
-            inner = "<ul>" + "".join(f'<li><a href="#">{t}</a></li>' for t in links) + "</ul>"
+            inner = f"<h1>{texts[0][:80]}</h1>" * (chance.random() < 0.7)
+            inner += "".join(f"<p>{t}</p>" + (extra(t) if chance.random() < 0.15 else "") for t in texts)
+            attrs += f" {_MARKED}"
+        elif chance.random() < 0.5 or tag == "div" and not (telling and named):
+            found = links(texts, chance.randint(1, 9))
+            inner = "<ul>" + "".join(f"<li>{a}</li>" for a in found) + "</ul>" if chance.random() < 0.6 else " ".join(found)
         else:
             wrap = chance.choice(("<p>{}</p>", "{}", "<div>{}</div>"))
             inner = "".join(wrap.format(t) for t in texts)
-        return f"<{tag}{name}>{inner}</{tag}>"
+        return f"<{tag}{attrs}>{inner}</{tag}>"
 
     before, after = ("".join(part(False) for _ in range(chance.randint(0, 4))) for _ in range(2))
     middle = part(True)

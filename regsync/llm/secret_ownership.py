@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regsync.llm.common import bind, read_table
+from regsync.llm.common import bind, read_table, settled
 
 #: Kinds of findings in the order in which findings at one place are listed, with
 #: their pattern, the group that holds the value, and the value's least length.
@@ -31,6 +31,23 @@ EXAMPLE_REPOSITORIES = 5
 REDACTED = "[SECRET]"
 
 FINDING = "struct<start:int,rank:int,end:int,kind:string,value:string>"
+#: Findings that are listed together. A list grows by copying it, so long ones are lists of lists.
+LISTED = 256
+
+
+def _in_order(size: Column, zero: Column, step, empty: Column) -> Column:
+    """All that ``step(state, i)`` finds for i from 0 to ``size`` - 1, in order.
+
+    The state has ``at`` and the list ``found``, to which steps add; it begins with ``zero`` and ``empty``.
+    """
+    def block(state: Column, first: Column) -> Column:
+        last = F.least(first + LISTED, size) - 1
+        inner = F.aggregate(F.sequence(first, last), F.struct(state["at"].alias("at"), empty.alias("found")), step)
+        return bind(inner, lambda done: F.struct(
+            done["at"].alias("at"), F.concat(state["found"], F.array(done["found"])).alias("found")))
+    begin = F.struct(zero.alias("at"), F.filter(F.array(empty), lambda _: F.lit(False)).alias("found"))
+    return F.when(size > 0, F.aggregate(F.sequence(F.lit(0), size - 1, F.lit(LISTED)), begin, block,
+                                        lambda state: F.flatten(state["found"])))
 
 
 def findings_of(text: Column, kind: str) -> Column:
@@ -51,8 +68,7 @@ def findings_of(text: Column, kind: str) -> Column:
             return F.struct(end.alias("at"), F.concat(acc["found"], F.array(F.struct(
                 start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                 F.lit(kind).alias("kind"), value.alias("value")))).alias("found"))
-        zero = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{FINDING}>").alias("found"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), zero, step, lambda acc: acc["found"])
+        return _in_order(F.size(matches), F.lit(0), step, F.array().cast(f"array<{FINDING}>"))
 
     found = bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda matches: F.when(
         F.size(matches) > 0, bind(F.split(text, pattern, -1), lambda between: place(matches, between))))
@@ -96,7 +112,8 @@ def scan_secrets(docs: DataFrame, owner: str, repository: str, text: str = "text
     """
     rows = docs.drop(into).select(F.struct("*").alias("doc"))
     found = rows.withColumn("found", candidates(F.col("doc")[text]))
-    hit = found.where(F.size("found") > 0).withColumn("key", F.sha2(F.col("doc")[text], 256))
+    # The few documents with findings are stored, so that texts are searched twice at most.
+    hit = settled(found.where(F.size("found") > 0).withColumn("key", F.sha2(F.col("doc")[text], 256)))
     copied = copied_values(hit.select(F.col("doc")[owner].alias("owner"), F.col("doc")[repository].alias("repository"), "found"))
     # Equal texts have equal findings, so each distinct text is looked up once.
     held = (hit.select("key", F.explode("found.value").alias("value")).select("key", F.sha2("value", 256).alias("hash"))
@@ -115,16 +132,35 @@ def scan_secrets(docs: DataFrame, owner: str, repository: str, text: str = "text
 
 
 def redact(text: Column, secrets: Column) -> Column:
-    """``text`` with the value of every finding that is no copied example replaced."""
-    def step(acc: Column, s: Column) -> Column:
-        start = s["end"] - F.length(s["value"])
-        before = F.substring(text, acc["at"] + 1, start - acc["at"])
-        return F.when(start < acc["at"], acc).otherwise(F.struct(
-            s["end"].alias("at"), F.concat(acc["out"], before, F.lit(REDACTED)).alias("out")))
+    """``text`` with the value of every finding that is no copied example replaced.
+
+    Values that overlap are replaced as one, so that no part of any is left.
+    """
     live = F.filter(secrets, lambda s: ~s["copied"])
-    return F.when(F.size(live) == 0, text).otherwise(F.aggregate(
-        live, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-        lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text)))))
+    spans = F.sort_array(F.transform(live, lambda s: F.struct(
+        (s["end"] - F.length(s["value"])).alias("start"), s["end"].alias("end"))))
+
+    def replaced(spans: Column) -> Column:
+        gap = lambda start, end: F.array(F.struct(start.alias("start"), end.alias("end")))
+
+        def step(acc: Column, i: Column) -> Column:
+            span = F.get(spans, i)
+            kept = F.when(span["start"] >= acc["at"], F.concat(acc["found"], gap(acc["at"], span["start"])))
+            return F.struct(F.greatest(acc["at"], span["end"]).alias("at"), F.coalesce(kept, acc["found"]).alias("found"))
+
+        def write(some: Column) -> Column:
+            # Places are found by counting characters, so neighbouring gaps are cut from a part of the text.
+            start = some[0]["start"]
+            return bind(F.substring(text, start + 1, F.element_at(some, -1)["end"] - start), lambda part: F.array_join(
+                F.transform(some, lambda g: F.substring(part, g["start"] - start + 1, g["end"] - g["start"])), REDACTED))
+
+        gaps = F.concat(_in_order(F.size(spans), F.lit(0), step, F.array().cast("array<struct<start:int,end:int>>")),
+                        gap(F.array_max(spans["end"]), F.length(text)))
+        return bind(gaps, lambda all_gaps: F.array_join(F.transform(
+            F.sequence(F.lit(1), F.size(all_gaps), F.lit(LISTED)),
+            lambda first: bind(F.slice(all_gaps, first, LISTED), write)), REDACTED))
+
+    return F.when(F.size(live) == 0, text).otherwise(bind(spans, replaced))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
