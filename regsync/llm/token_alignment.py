@@ -267,19 +267,19 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, text: str = "text",
             .unionByName(_align_long(docs.where(is_long), text, into, files, range_bytes)))
 
 
-def weigh_links(aligned: DataFrame, alignment: str = "alignment", into: str = "weight") -> DataFrame:
-    """Add ``into``: what the whole corpus says about each text's links.
+def weigh_links(aligned: DataFrame, links: str = "alignment.links", into: str = "weight") -> DataFrame:
+    """Add ``into``: what the whole corpus says about each text's ``links``.
 
     An id pair's count is how many links of all rows hold it. ``into`` holds ``n_best``, the
     links whose count is the highest of all pairs with their b id (ties included), and
     ``count_sum``, the counts of all links added up; both are 0 without links.
     """
     rows = settled(aligned.drop(into).withColumn(_KEY, F.monotonically_increasing_id()))
-    links = rows.select(_KEY, F.explode(F.col(alignment)["links"]).alias("link")).select(_KEY, "link.*")
-    counts = settled(links.groupBy("a", "b").agg(F.sum("n").alias("count")))
+    pairs = rows.select(_KEY, F.explode(links).alias("link")).select(_KEY, "link.*")
+    counts = settled(pairs.groupBy("a", "b").agg(F.sum("n").alias("count")))
     best = counts.groupBy("b").agg(F.max("count").alias("most"))  # one row per entry of the vocabulary at most
     counts = counts.join(F.broadcast(best), "b").select("a", "b", "count", (F.col("count") == F.col("most")).alias("best"))
-    weights = (join_by_share(links, counts, ["a", "b"], "count", FREQUENT_PAIRS).groupBy(_KEY)
+    weights = (join_by_share(pairs, counts, ["a", "b"], "count", FREQUENT_PAIRS).groupBy(_KEY)
                .agg(F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"),
                     F.sum(F.col("n") * F.col("count")).alias("count_sum")))
     weight = F.struct(*(F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("n_best", "count_sum")))
@@ -292,8 +292,9 @@ def aligned_documents(spark: SparkSession, root: str, tokenizer_dir: str | None
     found = align_tokens(docs, tokenizer_path("byte_bpe_50k.json", tokenizer_dir),
                          tokenizer_path("piece_bpe_32k.model", tokenizer_dir))
     groups = F.col("alignment")["groups"]
-    kept = found.select("doc_id", F.struct(
-        *(F.col("alignment")[name].alias(name) for name in ("n_a", "n_b", "n_groups", "n_links", "links")),
-        F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256")).alias("alignment"))
-    return weigh_links(kept).select("doc_id", "alignment.n_a", "alignment.n_b", "alignment.n_groups", "alignment.n_links",
-                                    "weight.n_best", "weight.count_sum", "alignment.groups_sha256")
+    # Links stand in a column of their own, so that they stay behind when weights are joined.
+    kept = found.select(
+        "doc_id", *(F.col("alignment")[name].alias(name) for name in ("n_a", "n_b", "n_groups", "n_links", "links")),
+        F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"))
+    return weigh_links(kept, "links").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "weight.n_best", "weight.count_sum",
+                                             "groups_sha256")
