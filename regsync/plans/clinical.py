@@ -56,10 +56,10 @@ def build_annualized_relapse_rate(t: RegistryTables) -> DataFrame:
     span = dated_visits(t).groupBy("subjectid").agg(
         F.min("examdate").alias("first_visit"), F.max("examdate").alias("last_visit"))
     rel = t.relapses.select("subjectid", "attackid", "attackyr")
-    joined = span.join(rel, "subjectid", "left")
     in_span = (F.col("attackyr") >= F.year("first_visit")) & (F.col("attackyr") <= F.year("last_visit"))
-    per = joined.groupBy("subjectid", "first_visit", "last_visit").agg(
-        F.count_distinct(F.when(in_span, F.col("attackid"))).alias("relapses"))
+    # Relapses stand on the left of an inner join, where Spark can split a subject that has many.
+    counts = rel.join(span, "subjectid").where(in_span).groupBy("subjectid").agg(F.count_distinct("attackid").alias("found"))
+    per = span.join(counts, "subjectid", "left").withColumn("relapses", F.coalesce("found", F.lit(0)))
     years = F.datediff("last_visit", "first_visit") / F.lit(DAYS_PER_YEAR)
     return per.select(
         "subjectid", "first_visit", "last_visit", years.alias("followup_years"),
@@ -216,12 +216,12 @@ def build_relapse_counts_distinct(t: RegistryTables) -> DataFrame:
     onset = t.subject_profile.groupBy("subjectid").agg(F.min("onsetyear").alias("onset_year"))
     rel = t.relapses.select("subjectid", "attackid", "attackyr")
     base = members.join(onset, "subjectid", "left")
-    joined = base.join(rel, "subjectid", "left")
     in_window = ((F.col("attackyr") >= F.col("onset_year"))
                  & (F.col("attackyr") <= F.col("onset_year") + 5))
-    per = joined.groupBy("subjectid", "onset_year").agg(
+    counts = rel.join(base, "subjectid").groupBy("subjectid").agg(
         F.count_distinct("attackid").alias("relapses_total"),
         F.count_distinct(F.when(in_window, F.col("attackid"))).alias("in_window"))
+    per = base.join(counts, "subjectid", "left").fillna(0, ["relapses_total", "in_window"])
     return per.select(
         "subjectid", F.col("onset_year").cast("int"), F.col("relapses_total").cast("long"),
         F.when(F.col("onset_year").isNull(), F.lit(None).cast("long"))
