@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from regsync.llm.common import bind, join_by_share, read_table, settled
-from regsync.llm.fragment_codec import codec, tokenizer_path
+from regsync.llm.fragment_codec import FragmentCodec, tokenizer_path
 
 #: Pieces: each begins at a blank or line feed after printable ASCII or an accented Latin letter.
 PIECES = re.compile(rb".[^ \n]*+(?:(?<![\x21-\x7e])(?<!\xc3[\x80-\xbf])[ \n][^ \n]*+)*+", re.DOTALL)
@@ -36,9 +36,9 @@ RANGE_BYTES = 1 << 16
 #: Neighbouring fragments that one step of the tree joins.
 JOINED_FRAGMENTS = 16
 #: Pieces whose groups a worker keeps; beyond it the store starts anew.
-KEPT_PIECES = 300_000
+KEPT_PIECES = 100_000
 #: Documents in one output batch.
-BATCH_ROWS = 500
+BATCH_ROWS = 200
 #: Id pairs with at least one in so many of all links are sent to every task.
 FREQUENT_PAIRS = 200_000
 
@@ -87,7 +87,7 @@ class Aligner(dict[bytes, Groups]):
         self._a.no_padding()
         self._a.encode_special_tokens = True  # their strings in a text are ordinary text
         self._b = SentencePieceProcessor(model_file=b_file)
-        self._a_bytes = codec(a_file).pieces
+        self._a_bytes = FragmentCodec(a_file).pieces  # the codec itself is not kept
         self._b_bytes = [self._piece_bytes(i) for i in range(self._b.get_piece_size())]
         self._a_lengths, self._b_lengths = (np.array([*map(len, found)]) for found in (self._a_bytes, self._b_bytes))
 
