@@ -35,7 +35,7 @@ PIECES = re.compile(rb".[^ \n]*+(?:(?<![\x21-\x7e])(?<!\xc3[\x80-\xbf])[ \n][^ \
 RANGE_BYTES = 1 << 16
 #: Neighbouring fragments that one step of the tree joins.
 JOINED_FRAGMENTS = 16
-#: Pieces whose groups a worker keeps; beyond it the store starts anew.
+#: Pieces whose groups a worker keeps; beyond it only those met again stay, if they are under half.
 KEPT_PIECES = 100_000
 #: Documents in one output batch.
 BATCH_ROWS = 200
@@ -77,11 +77,21 @@ class Fragment(NamedTuple):
     suffix: bytes = b""
 
 
+def _given_back(pieces: list[bytes], ids: list[list[int]], entries: list[bytes], lengths: np.ndarray) -> bool:
+    """Whether every piece equals the bytes of its own tokens; looks at all pieces at once."""
+    flat = np.fromiter(chain.from_iterable(ids), np.int64)
+    if b"".join(map(entries.__getitem__, flat.tolist())) != b"".join(pieces):
+        return False
+    ends = np.cumsum(lengths[flat])[np.cumsum([*map(len, ids)]) - 1]
+    return np.array_equal(ends, np.cumsum([*map(len, pieces)]))
+
+
 class Aligner(dict[bytes, Groups]):
     """Aligns pieces under a byte-level vocabulary (a) and a sentence-piece one (b); maps pieces met to groups."""
 
     def __init__(self, a_file: str, b_file: str):
         super().__init__()
+        self._again: set[bytes] = set()
         self._a = Tokenizer.from_file(a_file)
         self._a.no_truncation()
         self._a.no_padding()
@@ -103,19 +113,31 @@ class Aligner(dict[bytes, Groups]):
     def _learn(self, pieces: set[bytes]) -> None:
         """Keep the groups of all ``pieces``."""
         if len(self) > KEPT_PIECES:
-            self.clear()
-        if not (new := [piece for piece in pieces if piece not in self]):
+            self._forget()
+        new = [piece for piece in pieces if piece not in self]
+        self._again.update(pieces.difference(new))
+        if not new:
             return
         texts = [piece.decode() for piece in new]
         a = [found.ids for found in self._a.encode_batch_fast(texts, add_special_tokens=False)]
         # A line feed in front keeps the blank that this tokenizer adds apart from the piece.
         b = [ids[2:] for ids in self._b.encode(["\n" + text for text in texts], num_threads=1)]
+        if _given_back(new, a, self._a_bytes, self._a_lengths) and _given_back(new, b, self._b_bytes, self._b_lengths):
+            self._align(new, a, b)
+            return
         whole = [b"".join(map(self._a_bytes.__getitem__, x)) == piece == b"".join(map(self._b_bytes.__getitem__, y))
                  for piece, x, y in zip(new, a, b)]
         self.update(dict.fromkeys(new, BROKEN))
         if any(whole):
             self._align(*(list(compress(column, whole)) for column in (new, a, b)))
 
+    def _forget(self) -> None:
+        """Make room: most pieces are met once only."""
+        kept = {piece: self[piece] for piece in self._again} if 2 * len(self._again) < KEPT_PIECES else {}
+        self.clear()
+        self.update(kept)
+        self._again.clear()
+
     def _align(self, pieces: list[bytes], a: list[list[int]], b: list[list[int]]) -> None:
         """Group the tokens of many pieces at once, as if they were one text."""
         a_ids, b_ids = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a, b))
