@@ -90,20 +90,42 @@ class CurrentTable(_Manifests):
 
 
 class BatchLog(_Manifests):
-    """An append-only table: one committed part per batch id."""
+    """An append-only table. A batch adds a part with its own rows.
+
+    When ``MERGE_AFTER`` parts hold equally many batches, they are merged into one. So
+    few parts are read after any number of batches, and a row is seldom written again.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         super().__init__(spark, root)
         self.schema = schema
 
+    def _parts(self, before: int | None = None) -> list[tuple[str, int]]:
+        """Data folders committed below ``before``, newest first, with the number of batches in each."""
+        batches, parts = [s for s in self.committed() if before is None or s < before], []
+        while batches:
+            meta = self.get(batches[-1])
+            held = meta.get("batches", 1)
+            parts.append((meta["data"], held))
+            del batches[-held:]
+        return parts
+
     def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add the rows of ``batch_id`` unless that is already done."""
         if self.has(batch_id):
             return
-        self.commit(batch_id, {"data": self.write_data(rows)})
+        parts, merged, held = self._parts(before=batch_id), [], 1
+        others = MERGE_AFTER - 1
+        while [n for _, n in parts[:others]] == [held] * others:
+            merged += [data for data, _ in parts[:others]]
+            parts, held = parts[others:], held * MERGE_AFTER
+        rows = rows.select(*self.schema.names)
+        if merged:
+            rows = self.spark.read.schema(self.schema).parquet(*merged).unionByName(rows)
+        self.commit(batch_id, {"data": self.write_data(rows), "batches": held})
 
     def read(self) -> DataFrame:
-        if not self.committed():
-            return self.spark.createDataFrame([], self.schema)
-        manifests = self.spark.read.schema("data string").option("pathGlobFilter", "*.json").json(f"{self.root}/_manifest")
-        paths = [m.data for m in manifests.collect()]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        """The rows of all batches; empty before the first."""
+        parts = [data for data, _ in self._parts()]
+        return (self.spark.read.schema(self.schema).parquet(*parts) if parts
+                else self.spark.createDataFrame([], self.schema))

@@ -4,8 +4,8 @@ import tempfile
 
 from compare import assert_same
 from conftest import data_dir
-from regsync.streaming import jobs
-from regsync.streaming.tables import MERGE_AFTER, CurrentTable
+from regsync.streaming import jobs, tables
+from regsync.streaming.tables import MERGE_AFTER, BatchLog, CurrentTable
 from regsync.sources.schemas import SCHEMAS
 
 
@@ -28,6 +28,18 @@ def test_merged_parts_keep_the_current_rows(spark):
     assert {r.k: r.v for r in table.read().collect()} == {0: 33, 1: 34, 2: 32, 7: 0}
 
 
+def test_log_of_many_batches_has_few_parts(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_AFTER", 4)
+    schema = spark.createDataFrame([], "k int").schema
+    log = BatchLog(spark, tempfile.mkdtemp(prefix="log-"), schema)
+    assert log.read().count() == 0
+    for batch in range(50):
+        for _ in range(1 + batch % 2):  # every other batch is replayed
+            log.append(batch, spark.createDataFrame([(batch,), (batch % 5,)], schema).coalesce(1))
+    assert [held for _, held in log._parts()] == [1, 1, 16, 16, 16]
+    assert sorted(r.k for r in log.read().collect()) == sorted([*range(50), *(b % 5 for b in range(50))])
+
+
 def test_relapse_stream_over_many_files_equals_one_batch(spark):
     root = data_dir("odd")
     landing = tempfile.mkdtemp(prefix="landing-")
