@@ -11,7 +11,6 @@ state merges keep the latest version by an explicit order, never by arrival.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from regsync.functions.dates import partial_date_end, partial_date_start
 from regsync.functions.numbers import lenient_float
 from regsync.functions.text import sentinel_recode
 from regsync.plans import feeds
-from regsync.session import OUTPUT_DIR_CONF, state_root
+from regsync.session import OUTPUT_DIR_CONF, new_run_folder, state_root
 from regsync.sources.schemas import SCHEMAS
 from regsync.sources.tables import read_table, table_path
 from regsync.streaming.tables import BatchLog, CurrentTable
@@ -72,11 +71,12 @@ def run_stream(stream: DataFrame, handler, run: StreamRun) -> None:
 def _run_for(spark: SparkSession, job: str, root: str, work_dir: str | None) -> StreamRun:
     """The job's folder for the source ``root``, where the next run goes on.
 
-    It lies in the session's output folder. A local session that names none starts anew.
+    It lies in the session's output folder. A session that names none starts anew, in a
+    folder that all executors share.
     """
     if work_dir is None and spark.conf.get(OUTPUT_DIR_CONF, None):
         work_dir = f"{state_root(spark)}/{job}/source={hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
-    return StreamRun(work_dir or f"{state_root(spark)}/{job}/run={uuid.uuid4().hex[:12]}")
+    return StreamRun(work_dir or new_run_folder(spark, job))
 
 
 # Current relapse table.

@@ -2,8 +2,11 @@
 
 import tempfile
 
+import pytest
+
 from compare import assert_same
 from conftest import data_dir
+from regsync import session
 from regsync.streaming import jobs, tables
 from regsync.streaming.tables import MERGE_AFTER, BatchLog, CurrentTable
 from regsync.sources.schemas import SCHEMAS
@@ -63,3 +66,16 @@ def test_restart_resumes_without_repeating(spark):
     whole = jobs.stream_visit_counts(spark, root)
     assert_same(again.collect(), whole.collect(), "restart")
     assert first.count() <= again.count()
+
+
+@pytest.mark.parametrize("job", ["incremental_upsert"])
+def test_stream_runs_on_a_cluster_that_names_only_a_checkpoint_folder(spark, monkeypatch, job):
+    root, outputs = data_dir("sf0.001"), spark.conf.get(session.OUTPUT_DIR_CONF)
+    expected = getattr(jobs, job)(spark, root, tempfile.mkdtemp(prefix="work-")).collect()
+    monkeypatch.setattr(session, "_is_local", lambda _: False)
+    spark.conf.unset(session.OUTPUT_DIR_CONF)
+    try:
+        found = getattr(jobs, job)(spark, root).collect()
+    finally:
+        spark.conf.set(session.OUTPUT_DIR_CONF, outputs)
+    assert found and sorted(map(str, found)) == sorted(map(str, expected))
