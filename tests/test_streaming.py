@@ -68,7 +68,7 @@ def test_restart_resumes_without_repeating(spark):
     assert first.count() <= again.count()
 
 
-@pytest.mark.parametrize("job", ["incremental_upsert", "stream_partner_patients", "stream_relapse_upsert", "late_visit_entries"])
+@pytest.mark.parametrize("job", ["incremental_upsert", "stream_partner_patients", "stream_relapse_upsert", "late_visit_entries", "stream_visit_counts"])
 def test_stream_runs_on_a_cluster_that_names_only_a_checkpoint_folder(spark, monkeypatch, job):
     root, outputs = data_dir("sf0.001"), spark.conf.get(session.OUTPUT_DIR_CONF)
     expected = getattr(jobs, job)(spark, root, tempfile.mkdtemp(prefix="work-")).collect()
