@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regsync.plans.clinical import normalised_course, scored_visits
+from regsync.session import new_run_folder
 from regsync.sources.schemas import SYMPTOM_COLUMNS
 from regsync.sources.tables import RegistryTables
 
@@ -60,12 +61,23 @@ def _classifier_pipeline(features: list[str], label_col: str, family: str) -> Pi
     ])
 
 
+def _fitted(pipeline: Pipeline, train: DataFrame, folder: str) -> PipelineModel:
+    """The pipeline fitted on ``train``, written to ``folder`` and read back.
+
+    A classifier for two classes keeps a summary of its training that refers to the session,
+    which cannot always be sent to tasks. The stored model has no summary.
+    """
+    pipeline.fit(train).save(folder)
+    return PipelineModel.load(folder)
+
+
 def relapse_recovery_model(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each relapse fully recovers; attacks with id % 5 = 0 are held out."""
     data = relapse_features(RegistryTables(spark, root))
     features = [c for c in data.columns if c.startswith("f_")]
     train = data.where(F.col("label").isNotNull() & (F.col("attackid") % HOLDOUT_MODULUS != 0))
-    model = _classifier_pipeline(features, "label", "binomial").fit(train)
+    folder = new_run_folder(spark, "relapse_recovery_model")
+    model = _fitted(_classifier_pipeline(features, "label", "binomial"), train, f"{folder}/model")
     scored = model.transform(data)
     return scored.select("attackid", vector_to_array("probability")[1].alias("p_recovered"))
 
