@@ -3,6 +3,7 @@
 import datetime
 
 from regsync.plans import feeds
+from regsync.sources.tables import RegistryTables
 from tables import write_tables
 
 TABLES = {
@@ -26,3 +27,18 @@ def test_members_with_and_without_visits(spark, tmp_path):
                    for r in feeds.extract_visits(spark, root).collect())
     assert found == [("", "", "", ""), ("10", "2020-05-01", "RR", "20.5"),
                      ("11", "2021-05-01", "", "21.0"), ("11", "2021-05-01", "", "22.0")]
+
+
+def test_feed_is_shuffled_by_visit_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "VISITS_IN_A_TASK", 1)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        feed = feeds.build_visits_feed(RegistryTables(spark, write_tables(spark, tmp_path, TABLES)))
+        plan = feed._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.external_identifier for r in feed.collect()) == ["", "10", "11", "11"]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    # Three visits at one in a task take three partitions, and no shuffle carries the joined rows.
+    assert "hashpartitioning(visitid" in plan and ", 3), REPARTITION_BY_NUM" in plan
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "serum_b12" in line]
