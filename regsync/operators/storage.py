@@ -57,6 +57,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(folder))
 
 
+def write_rows(df: DataFrame, path: str) -> None:
+    """Write rows with JSON bodies as parquet. Bodies repeat their member names, which zstd packs well."""
+    df.write.option("compression", "zstd").parquet(path)
+
+
 class TargetStore:
     """Versioned keyed targets (one per collection) under one root folder."""
 
@@ -96,7 +101,7 @@ class TargetStore:
         so that no update is lost.
         """
         data = f"{self.root}/{collection}/data/{uuid.uuid4().hex}"
-        state.select("source_id", "external_identifier", "body").write.parquet(data)
+        write_rows(state.select("source_id", "external_identifier", "body"), data)
         seq = base_seq + 1
         meta = {"data": data, "seq": seq, **(info or {})}
         write_text(self.spark, f"{self._manifests(collection)}/{seq:08d}.json", json.dumps(meta))

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from regsync.operators.upsert import INSERT_FIRST, UPDATE_FIRST, next_state, plan_upsert
+from regsync.operators.upsert import INSERT_FIRST, UPDATE_FIRST, next_state, plan_upsert, store_outcomes
 
 SCHEMA = "source_id string, external_identifier string, insert_body string, update_body string, o int"
 STATE = "source_id string, external_identifier string, body string"
@@ -66,3 +66,14 @@ def test_attempts_record_calls(spark):
     assert [[a.verb for a in r.attempts] for r in rows] == [["PUT", "POST"], ["PUT"]]
     assert rows[0].attempts[0].path == "api/v1/sources/8/visits/1"
     assert rows[0].attempts[1].path == "api/v1/visits"
+
+
+@pytest.mark.parametrize("policy", [INSERT_FIRST, UPDATE_FIRST])
+def test_stored_outcomes_hold_every_body_once(spark, tmp_path, policy):
+    req = spark.createDataFrame([("8", "1", "{}", "{}", 1), ("8", "1", '{"i":2}', '{"u":2}', 2), ("8", "", "{}", "{}", 3)], SCHEMA)
+    planned = plan_upsert(req, spark.createDataFrame([], STATE), policy, ["o"], "visits")
+    stored = store_outcomes(planned, policy, "visits", f"{tmp_path}/outcomes").select(planned.columns)
+    assert stored.orderBy("txn_index").collect() == planned.orderBy("txn_index").collect()
+    written = spark.read.parquet(f"{tmp_path}/outcomes").orderBy("txn_index")
+    assert not {"attempts", "stored_body"} & set(written.columns)
+    assert [r.update_body for r in written.collect()] == [None, '{"u":2}', None]
