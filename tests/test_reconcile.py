@@ -138,3 +138,9 @@ def test_survival_curve_with_ties_and_censoring(spark, tmp_path):
     found = treatments.build_relapse_free_survival(RegistryTables(spark, root)).orderBy("days").collect()
     assert [tuple(r)[:4] for r in found] == [("DMT", 10, 5, 2), ("DMT", 30, 1, 1)]
     assert [r.relapse_free for r in found] == pytest.approx([0.6, 0.0])
+
+
+def test_bodies_equal_as_json_are_compared_once(spark):
+    requests = spark.createDataFrame([("8", "1", '{"a":1,"b":2}', '{"b": 2, "a": 1}')],
+                                     "source_id string, external_identifier string, insert_body string, update_body string")
+    assert reconcile.sent_bodies(requests).count() == 1
