@@ -144,3 +144,15 @@ def test_bodies_equal_as_json_are_compared_once(spark):
     requests = spark.createDataFrame([("8", "1", '{"a":1,"b":2}', '{"b": 2, "a": 1}')],
                                      "source_id string, external_identifier string, insert_body string, update_body string")
     assert reconcile.sent_bodies(requests).count() == 1
+
+
+def test_only_bodies_of_stored_keys_are_compared(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(sync, "sent_bodies", lambda rows: compared.extend(
+        r.external_identifier for r in rows.collect()) or reconcile.sent_bodies(rows))
+    requests = spark.createDataFrame([("8", "1", '{"a":1}', '{"a":1}'), ("8", "2", '{"a":1}', '{"a":1}'), ("8", "3", "{}", "{}"), ("8", " ", "{}", "{}")],
+                                     "source_id string, external_identifier string, insert_body string, update_body string")
+    stored = spark.createDataFrame([("8", "1", '{ "a": 1 }'), ("8", "2", '{"a":2}'), ("8", "9", "{}")],
+                                   "source_id string, external_identifier string, body string")
+    found = {r.external_identifier: r.status for r in sync.compare_keys(requests, stored).collect()}
+    assert found == {"1": "unchanged", "2": "changed", "3": "new"} and sorted(compared) == ["1", "2"]
