@@ -106,7 +106,10 @@ def disease_course_classifier(spark: SparkSession, root: str) -> DataFrame:
     data = visit_features(RegistryTables(spark, root))
     course = normalised_course("diseasecourse")
     course = F.when(course == "RELAPSING-REMITTING", F.lit("RR")).otherwise(course)
-    data = data.withColumn("course", course)
+    # Training reads the features many times over, so they are joined once and stored.
+    path = f"{new_run_folder(spark, 'disease_course_classifier')}/features"
+    data.withColumn("course", course).write.parquet(path)
+    data = spark.read.parquet(path)
     features = [c for c in data.columns if c.startswith("f_")]
     known = data.where(F.col("course") != "UNKNOWN")
     indexer = StringIndexer(inputCol="course", outputCol="label").fit(known)

@@ -13,3 +13,8 @@ def test_relapses_are_scored_in_a_session_that_has_observed_a_write(spark, tmp_p
     assert seen.get["rows"] == 3
     scores = models.relapse_recovery_model(spark, data_dir("sf0.001")).collect()
     assert scores and all(0 <= r.p_recovered <= 1 for r in scores)
+
+
+def test_courses_are_learnt_from_stored_features(spark):
+    found = models.disease_course_classifier(spark, data_dir("sf0.001"))
+    assert found.count() and all("/disease_course_classifier/" in name for name in found.inputFiles())
