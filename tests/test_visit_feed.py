@@ -42,3 +42,9 @@ def test_feed_is_shuffled_by_visit_only(spark, tmp_path, monkeypatch):
     # Three visits at one in a task take three partitions, and no shuffle carries the joined rows.
     assert "hashpartitioning(visitid" in plan and ", 3), REPARTITION_BY_NUM" in plan
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "serum_b12" in line]
+
+
+def test_visits_are_not_sorted_to_find_their_member(spark, tmp_path):
+    feed = feeds.build_visits_feed(RegistryTables(spark, write_tables(spark, tmp_path, TABLES)))
+    plan = feed._jdf.queryExecution().executedPlan().toString()
+    assert any("ShuffledHashJoin [subjectid" in line and "Inner" in line for line in plan.splitlines())
