@@ -46,6 +46,15 @@ def _long(df: DataFrame, feed: str) -> DataFrame:
         for n in df.columns])).alias("m")).select(F.lit(feed).alias("feed"), "m.metric", "m.value")
 
 
+def without_patient(children: DataFrame, patient_ids: DataFrame) -> DataFrame:
+    """Child feed rows whose patient is not among the distinct ids ``__pid``.
+
+    These fit a hash table, so the many child rows need not be sorted for the comparison.
+    """
+    ids = patient_ids.hint("shuffle_hash")
+    return children.join(ids, children["patient_external_identifier"] == ids["__pid"], "left_anti")
+
+
 def sanity_report(feed_frames: dict[str, DataFrame]) -> DataFrame:
     """Rows, repeated keys, blank cells per column and orphan child rows of each feed."""
     patient_ids = feed_frames["patients"].select(F.col("external_identifier").alias("__pid")).distinct()
@@ -59,8 +68,7 @@ def sanity_report(feed_frames: dict[str, DataFrame]) -> DataFrame:
                     .agg(F.count_if(F.col("count") > 1).alias("repeated_keys")))
         parts.append(_long(repeated, name))
         if name in CHILD_FEEDS:
-            orphans = (df.join(patient_ids, df["patient_external_identifier"] == patient_ids["__pid"],
-                               "left_anti").agg(F.count(F.lit(1)).alias("orphans")))
+            orphans = without_patient(df, patient_ids).agg(F.count(F.lit(1)).alias("orphans"))
             parts.append(_long(orphans, name))
     return _union(parts)
 
@@ -92,7 +100,7 @@ def orphan_child_rows(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for name in CHILD_FEEDS:
         df = feeds.FEED_BUILDERS[name](t).select("external_identifier", "patient_external_identifier")
-        orphans = df.join(patient_ids, df["patient_external_identifier"] == patient_ids["__pid"], "left_anti")
+        orphans = without_patient(df, patient_ids)
         parts.append(orphans.select(F.lit(name).alias("feed"), "external_identifier",
                                     "patient_external_identifier"))
     return _union(parts).distinct()

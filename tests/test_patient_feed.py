@@ -1,6 +1,6 @@
-"""The patient feed over small hand-written tables."""
+"""The patient feed and the search for child rows without a patient, over small hand-written tables."""
 
-from regsync.plans import feeds
+from regsync.plans import feeds, quality
 from regsync.sources.tables import RegistryTables
 from tables import write_tables
 
@@ -28,3 +28,11 @@ def test_large_cohorts_get_more_partitions(spark, tmp_path, monkeypatch):
     # Three members at one in a task take three partitions, for the joins and for the rows shown.
     assert "hashpartitioning(subjectid" in plan and ", 3), REPARTITION_BY_NUM" in plan
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(term" in line and "phi" in line]
+
+
+def test_children_are_not_sorted_to_find_their_patient(spark):
+    children = spark.createDataFrame([("1", "a"), ("2", "b"), ("3", None)],
+                                     "external_identifier string, patient_external_identifier string")
+    found = quality.without_patient(children, spark.createDataFrame([("a",)], "__pid string"))
+    assert sorted(r.external_identifier for r in found.collect()) == ["2", "3"]
+    assert "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString()
