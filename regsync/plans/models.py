@@ -107,13 +107,14 @@ def disease_course_classifier(spark: SparkSession, root: str) -> DataFrame:
     course = normalised_course("diseasecourse")
     course = F.when(course == "RELAPSING-REMITTING", F.lit("RR")).otherwise(course)
     # Training reads the features many times over, so they are joined once and stored.
-    path = f"{new_run_folder(spark, 'disease_course_classifier')}/features"
+    folder = new_run_folder(spark, "disease_course_classifier")
+    path = f"{folder}/features"
     data.withColumn("course", course).write.parquet(path)
     data = spark.read.parquet(path)
     features = [c for c in data.columns if c.startswith("f_")]
     known = data.where(F.col("course") != "UNKNOWN")
     indexer = StringIndexer(inputCol="course", outputCol="label").fit(known)
-    model = _classifier_pipeline(features, "label", "multinomial").fit(indexer.transform(known))
+    model = _fitted(_classifier_pipeline(features, "label", "multinomial"), indexer.transform(known), f"{folder}/model")
     unknown = data.where(F.col("course") == "UNKNOWN")
     scored = model.transform(unknown)
     labels = F.array(*[F.lit(x) for x in indexer.labels])
