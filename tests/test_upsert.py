@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from regsync.operators.upsert import INSERT_FIRST, UPDATE_FIRST, next_state, plan_upsert, store_outcomes
+from regsync.operators.upsert import INSERT_FIRST, UPDATE_FIRST, decide_upsert, next_state, plan_upsert, store_outcomes
 
 SCHEMA = "source_id string, external_identifier string, insert_body string, update_body string, o int"
 STATE = "source_id string, external_identifier string, body string"
@@ -77,3 +77,11 @@ def test_stored_outcomes_hold_every_body_once(spark, tmp_path, policy):
     written = spark.read.parquet(f"{tmp_path}/outcomes").orderBy("txn_index")
     assert not {"attempts", "stored_body"} & set(written.columns)
     assert [r.update_body for r in written.collect()] == [None, '{"u":2}', None]
+
+
+def test_requests_are_not_shuffled_to_be_decided(spark):
+    req = spark.createDataFrame([("8", str(i % 90), "{}", f'{{"i":{i}}}', i) for i in range(200)], SCHEMA)
+    decided = decide_upsert(req, spark.createDataFrame([], STATE), INSERT_FIRST, ["o"], partitions=[3])
+    shuffles = [line for line in decided._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert "rightHint=(strategy=broadcast)" in shuffles[0]
+    assert [r.is_last for r in decided.orderBy("txn_index").collect()] == [i >= 110 for i in range(200)]
