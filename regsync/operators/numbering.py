load_visits: make request bodies once where they are read

Symptom: load_visits read its stored rows more often than needed and built every JSON body twice for the transcript and for the new target version.
Evidence: Spark's plans held filters that made all bodies only to test for empty call lists or missing bodies; two jobs did nothing but count rows that had just been written.
Fix: The transcript explodes calls without that test, the next target version goes by each row's outcome, and rows are counted while they are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 5943 -> 3807 s, shuffle 8.96 -> 8.75 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 3.69 GB, longest task 88 -> 35 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 24818 -> 17313 s, shuffle 54.96 -> 53.69 GB, spill 26.49 -> 26.81 GB, read 24.49 -> 22.37 GB, longest task 230 -> 98 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 4481 -> 3305 s, shuffle 9.02 -> 8.82 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 3.69 GB, longest task 62 -> 28 s, peak JVM execution memory of a task 672 -> 672 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -30,18 +30,18 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 
 def dense_index(df: DataFrame, order: list[Column | str], name: str = "txn_index",
-                start: int = 1, partitions: list[int] | None = None) -> DataFrame:
+                start: int = 1, partitions: list[int] | None = None, counted: Observation | None = None) -> DataFrame:
     """Add ``name``: the row's position, from ``start``, in the total order ``order``.
 
     Rows equal in every ordering column get consecutive numbers in an
     unspecified order among themselves. ``partitions`` may hold the number of
-    partitions to sort in; by default it is the session's.
+    partitions to sort in; by default it is the session's. ``counted`` gets the number of ``rows``.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/numbered/{uuid.uuid4().hex}"
     ordered = df.repartitionByRange(*partitions, *order).sortWithinPartitions(*order) if partitions else df.sort(*order)
-    write_rows(ordered.withColumn(_PID, F.spark_partition_id()).withColumn(
-        _MID, F.monotonically_increasing_id()), path)
+    placed = ordered.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id())
+    write_rows(placed.observe(counted, F.count(F.lit(1)).alias("rows")) if counted else placed, path)
     tagged = spark.read.parquet(path)
     counts = sorted((r[0], r[1]) for r in tagged.groupBy(_PID).count().collect())
     offsets, running = [], start

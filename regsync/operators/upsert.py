@@ -19,7 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from regsync.operators.numbering import dense_index
@@ -82,8 +82,8 @@ def _attempt(verb: str, path: Column, body: Column, code: Column) -> Column:
 BROADCAST_MAX_REQUESTS = 200_000_000
 
 
-def _with_flags(numbered: DataFrame, flags: DataFrame) -> DataFrame:
-    """``numbered`` with the true-or-false columns that ``flags`` holds per ``txn_index``.
+def _with_flags(numbered: DataFrame, rows: int, flags: DataFrame) -> DataFrame:
+    """``numbered``, which has so many ``rows``, with the true-or-false columns that ``flags`` holds per ``txn_index``.
 
     A flag of 64 requests fits one number. These are small enough to be sent to every task,
     so the requests with their long texts are not shuffled.
@@ -92,7 +92,7 @@ def _with_flags(numbered: DataFrame, flags: DataFrame) -> DataFrame:
     bit = (F.col("txn_index") % 64).cast("int")
     words = flags.groupBy(F.floor(F.col("txn_index") / 64).alias("__word")).agg(
         *[F.bit_or(F.call_function("shiftleft", F.col(c).cast("long"), bit)).alias(f"__{c}") for c in names])
-    if numbered.count() <= BROADCAST_MAX_REQUESTS:
+    if rows <= BROADCAST_MAX_REQUESTS:
         words = F.broadcast(words)
     return (numbered.withColumn("__word", F.floor(F.col("txn_index") / 64)).join(words, "__word")
             .withColumns({c: F.getbit(f"__{c}", bit) == 1 for c in names}).drop("__word", *[f"__{c}" for c in names]))
@@ -123,13 +123,14 @@ def decide_upsert(requests: DataFrame, prior_state: DataFrame, policy: str, orde
     """
     if policy not in (INSERT_FIRST, UPDATE_FIRST):
         raise ValueError(f"unknown policy {policy}")
-    numbered = dense_index(requests, order, partitions=partitions)
+    counted = Observation()
+    numbered = dense_index(requests, order, partitions=partitions, counted=counted)
     per_key = numbered.groupBy(*KEY).agg(F.min("txn_index").alias("__first"),
                                          F.max("txn_index").alias("__last"))
     present = prior_state.select(*KEY).distinct().withColumn("__present", F.lit(True))
     per_key = null_safe_join(per_key, present, KEY, "left")
     keyed = null_safe_join(numbered.select(*KEY, "txn_index"), per_key.hint("shuffle_hash"), KEY, "inner")
-    rows = _with_flags(numbered, keyed.select(
+    rows = _with_flags(numbered, counted.get["rows"], keyed.select(
         "txn_index", (F.col("txn_index") == F.col("__first")).alias("__is_first"),
         (F.col("txn_index") == F.col("__last")).alias("is_last"),
         F.coalesce(F.col("__present"), F.lit(False)).alias("__was_present")))
@@ -199,9 +200,10 @@ def next_state(prior_state: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The target after a batch: per key the last successfully stored body; untouched keys kept.
 
     Within a key either every row succeeds or every row fails, so the key's
-    last row says which body the target ends with.
+    last row says which body the target ends with. Whether it succeeded is read from
+    its outcome, so that no body is made to find out.
     """
-    changed = (outcomes.where(F.col("is_last") & F.col("stored_body").isNotNull())
+    changed = (outcomes.where(F.col("is_last") & F.col("outcome").isin("inserted", "updated"))
                .select(*KEY, F.col("stored_body").alias("body")))
     kept = null_safe_join(prior_state.select(*KEY, "body"), changed.select(*KEY), KEY, "left_anti")
     return kept.unionByName(changed)

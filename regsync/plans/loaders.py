@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from regsync.functions.dates import partial_date_end, partial_date_start
@@ -268,7 +268,7 @@ def apply_requests(spark: SparkSession, name: str, req: Requests, store: TargetS
     if base_seq is None:
         base_seq, _ = store.latest(loader.collection)
     prior = store.read(loader.collection, base_seq)
-    decided = decide_upsert(req.rows, prior, loader.policy, req.order, needs_source, partitions)
+    decided, counts = outcome_counts(decide_upsert(req.rows, prior, loader.policy, req.order, needs_source, partitions))
     stored = store_outcomes(decided, loader.policy, loader.collection, f"{run_folder}/outcomes", req.with_bodies)
 
     write_rows(audit.transcript(stored, run_id), f"{run_folder}/transcript")
@@ -277,21 +277,21 @@ def apply_requests(spark: SparkSession, name: str, req: Requests, store: TargetS
         with_body = stored.withColumn("body", F.col("update_body"))
         audit.write_lines(audit.thin_log(with_body, label), f"{run_folder}/thin_log", "line")
         audit.write_lines(audit.full_log(with_body, label), f"{run_folder}/full_log", "entry")
-    counts = outcome_counts(stored)
     store.commit(loader.collection, next_state(prior, stored), base_seq,
-                 {"loader": name, "run_id": run_id, "read": base_seq, "counts": counts, **(info or {})})
+                 {"loader": name, "run_id": run_id, "read": base_seq, "counts": counts.get, **(info or {})})
     return stored.select([F.col(src).alias(name) for name, src in req.outputs])
 
 
-def outcome_counts(outcomes: DataFrame) -> dict:
-    """Rows, inserted, updated and failed counts of a stored outcome table."""
-    row = outcomes.agg(
+def outcome_counts(outcomes: DataFrame) -> tuple[DataFrame, Observation]:
+    """``outcomes``, and their rows, inserted, updated and failed counts, taken as they are written."""
+    counts = Observation()
+    return outcomes.observe(
+        counts,
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("outcome") == "inserted").alias("inserted"),
         F.count_if(F.col("outcome") == "updated").alias("updated"),
         F.count_if(F.col("outcome").isin("update_failed", "insert_failed")).alias("failed"),
-    ).collect()[0]
-    return {k: int(row[k] or 0) for k in ("rows", "inserted", "updated", "failed")}
+    ), counts
 
 
 def _run(spark: SparkSession, root: str, name: str) -> DataFrame:

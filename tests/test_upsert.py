@@ -4,7 +4,10 @@ import random
 
 import pytest
 
+from regsync.operators import audit
+from regsync.operators.storage import TargetStore
 from regsync.operators.upsert import INSERT_FIRST, UPDATE_FIRST, decide_upsert, next_state, plan_upsert, store_outcomes
+from regsync.plans import loaders
 
 SCHEMA = "source_id string, external_identifier string, insert_body string, update_body string, o int"
 STATE = "source_id string, external_identifier string, body string"
@@ -85,3 +88,32 @@ def test_requests_are_not_shuffled_to_be_decided(spark):
     shuffles = [line for line in decided._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
     assert "rightHint=(strategy=broadcast)" in shuffles[0]
     assert [r.is_last for r in decided.orderBy("txn_index").collect()] == [i >= 110 for i in range(200)]
+
+
+FEED = [("8", "1", "a"), ("8", "1", "b"), ("8", "2", None), ("8", "", "c"), ("8", None, "d"), (None, "5", "e")]
+FEED_COLUMNS = ["source_id", "external_identifier", "name"]
+
+
+def test_bodies_are_not_made_to_choose_rows(spark, tmp_path):
+    req = loaders.plain_requests(spark.createDataFrame(FEED, "source_id string, external_identifier string, name string"), FEED_COLUMNS)
+    prior = spark.createDataFrame([("8", "2", "{}"), ("8", "3", "{}")], STATE)
+    decided = decide_upsert(req.rows, prior, INSERT_FIRST, req.order)
+    stored = store_outcomes(decided, INSERT_FIRST, "attacks", f"{tmp_path}/outcomes", req.with_bodies)
+    calls, state = audit.transcript(stored, "run"), next_state(prior, stored)
+    for made in (calls, state):
+        plan = made._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        assert not [line for line in plan if "Filter" in line and "Json" in line]
+    # The first row of key 1 is inserted with one call; all others are tried twice.
+    assert sorted(r.attempt for r in calls.collect()) == [1] * 6 + [2] * 5
+    assert {r.external_identifier: r.body for r in state.collect()} == {
+        "1": '{"source_id":"8","external_identifier":"1","name":"b"}',
+        "2": '{"source_id":"8","external_identifier":"2","name":null}', "3": "{}"}
+
+
+def test_outcomes_are_counted_as_they_are_written(spark, tmp_path):
+    store = TargetStore(spark, f"{tmp_path}/targets")
+    rows = spark.createDataFrame(FEED, "source_id string, external_identifier string, name string")
+    for run, kept in enumerate([rows, rows.limit(0)]):
+        loaders.apply_requests(spark, "load_attacks", loaders.plain_requests(kept, FEED_COLUMNS), store, f"{tmp_path}/{run}")
+    assert store.manifest("attacks", 1)["counts"] == {"rows": 6, "inserted": 2, "updated": 1, "failed": 3}
+    assert store.manifest("attacks", 2)["counts"] == {"rows": 0, "inserted": 0, "updated": 0, "failed": 0}
