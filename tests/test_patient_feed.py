@@ -28,6 +28,8 @@ def test_large_cohorts_get_more_partitions(spark, tmp_path, monkeypatch):
     # Three members at one in a task take three partitions, for the joins and for the rows shown.
     assert "hashpartitioning(subjectid" in plan and ", 3), REPARTITION_BY_NUM" in plan
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(term" in line and "phi" in line]
+    # The rows are made distinct where that shuffle put them.
+    assert "REPARTITION_BY_NUM" in next(line for line in plan.splitlines() if "Exchange" in line)
 
 
 def test_children_are_not_sorted_to_find_their_patient(spark):
