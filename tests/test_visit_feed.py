@@ -44,6 +44,16 @@ def test_feed_is_shuffled_by_visit_only(spark, tmp_path, monkeypatch):
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "serum_b12" in line]
 
 
+def test_tests_are_shuffled_without_repeated_values(spark, tmp_path):
+    tests = [{"visitid": 10, "trial1afo": 1, "trial2incompletereason": ""}, {"visitid": 11, "incompletedetails": "tired"}]
+    feed = feeds.build_visits_feed(RegistryTables(spark, write_tables(spark, tmp_path, TABLES | {"visit_tests": tests})))
+    shown = feed.select("external_identifier", "timed_walk_trial1_ankle_foot_orthotic_used", "timed_walk_trial2_ankle_foot_orthotic_used",
+                        "timed_walk_trial1_incomplete", "timed_walk_trial2_incomplete", "pasat_incomplete").distinct()
+    assert sorted(map(tuple, shown.collect())) == [("", "", "", "0", "0", "0"), ("10", "1", "1", "0", "1", "0"), ("11", "", "", "0", "0", "1")]
+    plan = feed._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if "trial1afo" in line and "timed_walk_trial2_ankle" in line]
+
+
 def test_visits_are_not_sorted_to_find_their_member(spark, tmp_path):
     feed = feeds.build_visits_feed(RegistryTables(spark, write_tables(spark, tmp_path, TABLES)))
     plan = feed._jdf.queryExecution().executedPlan().toString()
